@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,6 +104,10 @@ def unknown_experiment_keys(
     )
 
 
+# Ship the strict key reader with each task instead of importing it on
+# executors, so it works where only the driver has the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _KEY_ENTRY = T.ArrayType(
     T.StructType([T.StructField("json_key", T.StringType()), T.StructField("all_null", T.BooleanType())])
 )

@@ -4,6 +4,7 @@ from exposurekit.sources.event_log import EVENT_LOG_SCHEMA, SchemaMismatch, chec
 from exposurekit.sources.run_logs import read_run_logs
 from exposurekit.sources.tables import (
     create_scratch_database,
+    dataset_path,
     read_dataset,
     register_table,
     scan_table,
@@ -15,6 +16,7 @@ __all__ = [
     "SchemaMismatch",
     "check_schema",
     "create_scratch_database",
+    "dataset_path",
     "read_dataset",
     "read_run_logs",
     "register_table",

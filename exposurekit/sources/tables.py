@@ -9,6 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
+def dataset_path(source_dir: str, name: str) -> str:
+    """Where the dataset ``name`` lives under ``source_dir``."""
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the Parquet dataset ``name`` stored under ``source_dir``.
 
@@ -16,7 +21,7 @@ def read_dataset(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     part files).  The read is lazy, so filters and column pruning of the
     query that uses it reach the scan.
     """
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(dataset_path(source_dir, name))
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
