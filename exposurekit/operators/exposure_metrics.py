@@ -147,9 +147,7 @@ def exposures_before_creation(pairs: DataFrame) -> DataFrame:
 
 def late_arriving_exposures(pairs: DataFrame, lateness_hours: float = 24.0) -> DataFrame:
     """Per experiment, exposures ingested late or before their event time (needs ``ingested_at``)."""
-    lag = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(
-        F.col("exposure_time").cast("timestamp")
-    )
+    lag = F.timestamp_diff("MICROSECOND", F.col("exposure_time"), F.col("ingested_at"))
     lag_seconds = lag.cast("double") / F.lit(1_000_000.0)
     return (
         pairs.withColumn("_lag", lag_seconds)

@@ -261,7 +261,7 @@ REGISTRY_VALIDATION_SQL = rf"""WITH r AS (
     CASE WHEN status NOT IN ('running', 'stopped', 'draft', 'archived') THEN 'status_unknown' END,
     CASE WHEN date_created IS NULL THEN 'date_null' END,
     CASE WHEN date_created > DATE '2025-03-31' THEN 'date_future' END
-  ], v -> v IS NOT NULL) AS problems
+  ], lambda v: v IS NOT NULL) AS problems
   FROM r
 )
 SELECT id, problems FROM p WHERE len(problems) > 0"""
@@ -301,15 +301,15 @@ SELECT live.id AS experiment_id, live.name AS experiment_name, live.status, ev.s
 FROM ev JOIN live ON live.name = json_extract_string(ev.payload, '$.experiment_id')"""
 
 REGISTRY_HISTORY_SQL = """WITH steps AS (
-  SELECT id, CAST(-1 AS BIGINT) AS seq, 'upsert' AS op, name, status, date_created, updated_at AS at
+  SELECT id, CAST(-1 AS BIGINT) AS seq, 'upsert' AS op, name, status, date_created, updated_at AS valid_from
   FROM experiment_registry
   UNION ALL
   SELECT DISTINCT experiment_key, change_id, op, name, status, date_created, changed_at FROM registry_changes
 ), w AS (
-  SELECT *, lead(at) OVER (PARTITION BY id ORDER BY seq) AS next_at FROM steps
+  SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY seq) AS valid_to FROM steps
 )
 SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY seq) AS INTEGER) AS version, name, status,
-       date_created, at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current
+       date_created, valid_from, valid_to, valid_to IS NULL AS is_current
 FROM w WHERE op = 'upsert'"""
 
 EXPOSURES_PARTITIONED_BY_DAY_SQL = f"WITH {_PAIRS}\nSELECT {_SEVEN}, CAST(exposure_time AS DATE) AS exposure_date FROM x"
@@ -378,7 +378,7 @@ FROM runs GROUP BY name"""
 CRASH_REASONS_SQL = rf"""WITH {_RUNS}, r AS (
   SELECT name, modified_at,
          list_filter(list_transform(string_split_regex(error, '\r?\n'),
-                                    l -> regexp_replace(l, '^\s+|\s+$', '', 'g')), l -> l <> '') AS lines
+                                    lambda l: regexp_replace(l, '^\s+|\s+$', '', 'g')), lambda l: l <> '') AS lines
   FROM runs WHERE status = 'CRASH' AND error IS NOT NULL
 )
 SELECT lines[-1] AS reason, count(*) AS crashes, count(DISTINCT name) AS jobs, max(modified_at) AS last_seen

@@ -9,7 +9,7 @@ commits each batch once, so no row is lost or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,13 +20,38 @@ DAY_BATCH_COLUMN = "batch_id"
 
 
 def read_event_stream(
-    spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files landing in ``source_dir``, oldest file first."""
+    """Stream the Parquet files of the dataset at ``path``, oldest file first.
+
+    ``path`` is a folder that files land in, or a single Parquet file; a
+    single file is streamed from its folder with a filter on its name.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or "/")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def zone_free_event_time(col: str) -> Column:
+    """A zone-less timestamp as the instant with the same wall-clock reading in UTC.
+
+    Watermarks and windows need zoned timestamps.  Taking the wall clock as
+    UTC keeps day windows on the column's own calendar days whatever the
+    session's time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
 
 
 def exposure_stream(events: DataFrame, registry: DataFrame, params: ExposureParams = DEFAULTS) -> DataFrame:
@@ -64,13 +89,15 @@ def daily_exposure_counts(exposures: DataFrame, allowed_lateness: str = "14 days
     ``allowed_lateness`` still updates its day; days older than that are
     final and their state is dropped, which bounds the state kept.
     """
-    day_window = F.window(F.col("exposure_time"), "1 day")
+    timed = exposures.withColumn("_event_time", zone_free_event_time("exposure_time"))
     counted = (
-        exposures.withWatermark("exposure_time", allowed_lateness)
-        .groupBy("experiment_id", day_window.alias("w"))
+        timed.withWatermark("_event_time", allowed_lateness)
+        .groupBy("experiment_id", F.window("_event_time", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("exposures"))
     )
-    return counted.select("experiment_id", F.to_date(F.col("w.start")).alias("day"), "exposures")
+    # Windows start at whole days since the epoch, which name the day directly.
+    day = F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
+    return counted.select("experiment_id", day.alias("day"), "exposures")
 
 
 def start_daily_counts(
