@@ -37,21 +37,26 @@ def apply_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
     variants stay from the registry, NULL for new ids.  Ids without changes
     are unchanged.  Applying the same feed again gives the same rows.
     """
-    latest = latest_changes(changes)
+    latest = latest_changes(changes).select(
+        F.col("experiment_key").alias("_c_key"),
+        F.col("op").alias("_c_op"),
+        F.col("name").alias("_c_name"),
+        F.col("status").alias("_c_status"),
+        F.col("date_created").alias("_c_date_created"),
+        F.col("changed_at").alias("_c_changed_at"),
+    )
     reg = registry.select(*REGISTRY_COLUMNS)
-    merged = reg.join(latest, reg["id"] == latest["experiment_key"], "full_outer")
-    upsert = F.col("op") == F.lit("upsert")
-    changed = latest["experiment_key"].isNotNull()
-    out = merged.where(~changed | upsert).select(
-        F.coalesce(reg["id"], latest["experiment_key"]).alias("id"),
-        F.when(changed, latest["name"]).otherwise(reg["name"]).alias("name"),
-        F.when(changed, latest["status"]).otherwise(reg["status"]).alias("status"),
-        F.when(changed, latest["date_created"]).otherwise(reg["date_created"]).alias("date_created"),
-        F.when(changed, latest["changed_at"]).otherwise(reg["updated_at"]).alias("updated_at"),
-        reg["owner"],
-        reg["variants"],
+    merged = reg.join(latest, F.col("id") == F.col("_c_key"), "full_outer")
+    changed = F.col("_c_key").isNotNull()
+    return merged.where(~changed | (F.col("_c_op") == F.lit("upsert"))).select(
+        F.coalesce(F.col("id"), F.col("_c_key")).alias("id"),
+        F.when(changed, F.col("_c_name")).otherwise(F.col("name")).alias("name"),
+        F.when(changed, F.col("_c_status")).otherwise(F.col("status")).alias("status"),
+        F.when(changed, F.col("_c_date_created")).otherwise(F.col("date_created")).alias("date_created"),
+        F.when(changed, F.col("_c_changed_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        "owner",
+        "variants",
     )
-    return out
 
 
 def snapshot_as_of(registry: DataFrame, changes: DataFrame, at: DateLike | dt.datetime = "2025-04-05 00:00:00") -> DataFrame:
