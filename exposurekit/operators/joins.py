@@ -44,8 +44,8 @@ def join_dimension(
 
     ``strategy`` is ``"broadcast"``, ``"shuffle"`` or ``"auto"`` (broadcast
     when ``fits_broadcast`` says so).  NULL keys never match an inner
-    equi-join, so they are dropped before any exchange; kept, they would all
-    hash to one shuffle partition.
+    equi-join, so on the shuffle path they are dropped before the exchange;
+    kept, they would all hash to one shuffle partition.
 
     The shuffle path salts each fact row with a hash of ``salt_columns``
     (default: all fact columns).  The salt is a pure function of the row, so
@@ -53,12 +53,14 @@ def join_dimension(
     place again.  Both inputs keep their own column names; the two key
     columns must differ in name.
     """
-    facts = facts.where(F.col(fact_key).isNotNull())
     dimension = dimension.where(F.col(dim_key).isNotNull())
     if strategy not in ("auto", "broadcast", "shuffle"):
         raise ValueError(f"unknown join strategy {strategy!r}")
     if strategy == "broadcast" or (strategy == "auto" and fits_broadcast(dimension, broadcast_max_rows)):
+        # A broadcast lookup skips NULL keys by itself; filtering them first
+        # would only compute a derived key twice.
         return facts.join(F.broadcast(dimension), facts[fact_key] == dimension[dim_key], "inner")
+    facts = facts.where(F.col(fact_key).isNotNull())
     salt_on = salt_columns or facts.columns
     salted = facts.withColumn("_salt", salt_of(salt_on, salt_buckets))
     spread = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
