@@ -265,3 +265,38 @@ def sample_ratio_check(first_exposures: DataFrame, experiments: DataFrame) -> Da
         chi_square_survival(F.col("chi_square"), (F.col("k") - 1)).alias("p_value"),
         "max_share",
     )
+
+
+FUNNEL_STEPS = ("checkout:start", "purchase")
+
+
+def variant_funnel(first_exposures: DataFrame, events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """Per experiment and first variant: exposed users and how many reached each step afterwards.
+
+    A user reached a step when the log holds an event of exactly that type
+    at or after the user's first exposure.  Events are reduced to one row
+    per user holding the latest time of each step, so the join to the
+    exposed users is a plain equi-join on ``user_id`` with one row on the
+    event side per user, however active the user is.
+    """
+    latest = (
+        events.where(F.col("event_type").isin(*steps) & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(*[F.max(F.when(F.col("event_type") == F.lit(s), F.col("event_time"))).alias(f"_last_{i}") for i, s in enumerate(steps)])
+    )
+    users = first_exposures.where(F.col("first_variant").isNotNull()).select(
+        "experiment_id", "user_id", "first_variant", "first_exposure_time"
+    )
+    joined = users.join(latest, "user_id", "left")
+    reached = [
+        F.count_if(F.coalesce(F.col(f"_last_{i}") >= F.col("first_exposure_time"), F.lit(False))).alias(f"step_{i + 1}")
+        for i in range(len(steps))
+    ]
+    agg = joined.groupBy("experiment_id", F.col("first_variant").alias("variant_id")).agg(
+        F.count(F.lit(1)).alias("users"), *reached
+    )
+    rates = [
+        (F.col(f"step_{i + 1}").cast("double") / F.col("users").cast("double")).alias(f"step_{i + 1}_rate")
+        for i in range(len(steps))
+    ]
+    return agg.select("experiment_id", "variant_id", "users", *[f"step_{i + 1}" for i in range(len(steps))], *rates)

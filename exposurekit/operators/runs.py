@@ -268,3 +268,14 @@ def approx_run_time_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFr
     return agg.select(
         "kind", "runs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def run_time_trend(runs: DataFrame) -> DataFrame:
+    """Per job and day of ``modified_at``: successful runs and their median, fastest and slowest seconds."""
+    ok = runs.where(F.col("status") == F.lit("OK"))
+    return ok.groupBy("name", calendar_day("modified_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("ok_runs"),
+        F.median("seconds").alias("median_seconds"),
+        F.min("seconds").alias("fastest"),
+        F.max("seconds").alias("slowest"),
+    )

@@ -198,9 +198,25 @@ def payload_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exposure events whose payload yields no experiment key, with the reason."""
-    _, quarantined = payloads.quarantine_bad_payloads(event_log(spark, source_dir), PARAMS.exposure_type)
-    return quarantined
+    """Write readable exposure events and quarantined ones to two tables; return the quarantine table.
+
+    The readable events are what the exposure job should read; the
+    quarantine table holds each set-aside event row with its reason.
+    """
+    from exposurekit.plans.workspace import job_database
+    from exposurekit.sources.tables import scan_table
+
+    passing, quarantined = payloads.quarantine_bad_payloads(event_log(spark, source_dir), PARAMS.exposure_type)
+    db = job_database(spark, "payload_quarantine")
+    passing.write.saveAsTable(f"{db}.exposure_events")
+    quarantined.write.saveAsTable(f"{db}.quarantined_events")
+    return scan_table(spark, f"{db}.quarantined_events")
+
+
+def variant_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per experiment and first variant, users who started checkout and who purchased after exposure."""
+    first = m.first_exposure_per_user(_exposures(spark, source_dir))
+    return m.variant_funnel(first, event_log(spark, source_dir))
 
 
 def unknown_experiment_keys(spark: SparkSession, source_dir: str) -> DataFrame:

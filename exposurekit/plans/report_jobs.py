@@ -97,3 +97,8 @@ def run_status_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_run_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.approx_run_time_quantiles(parsed_runs(spark, source_dir))
+
+
+def run_time_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily median successful running time per job, to catch regressions between report refreshes."""
+    return r.run_time_trend(parsed_runs(spark, source_dir))

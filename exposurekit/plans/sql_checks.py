@@ -121,6 +121,23 @@ FROM first_exposures f LEFT JOIN buys b USING (user_id)
 WHERE f.first_variant IS NOT NULL
 GROUP BY f.experiment_id, f.first_variant"""
 
+VARIANT_FUNNEL_SQL = f"""WITH {_PAIRS}, {_FIRSTS}, steps AS (
+  SELECT user_id,
+         max(event_time) FILTER (WHERE event_type = 'checkout:start') AS last_checkout,
+         max(event_time) FILTER (WHERE event_type = 'purchase') AS last_purchase
+  FROM event_log WHERE event_type IN ('checkout:start', 'purchase') AND user_id IS NOT NULL GROUP BY user_id
+), counted AS (
+  SELECT f.experiment_id, f.first_variant AS variant_id, count(*) AS users,
+         count(*) FILTER (WHERE s.last_checkout >= f.first_exposure_time) AS step_1,
+         count(*) FILTER (WHERE s.last_purchase >= f.first_exposure_time) AS step_2
+  FROM first_exposures f LEFT JOIN steps s USING (user_id)
+  WHERE f.first_variant IS NOT NULL
+  GROUP BY f.experiment_id, f.first_variant
+)
+SELECT experiment_id, variant_id, users, step_1, step_2,
+       CAST(step_1 AS DOUBLE) / users AS step_1_rate, CAST(step_2 AS DOUBLE) / users AS step_2_rate
+FROM counted"""
+
 EXPOSURE_COUNTS_BY_VARIANT_SQL = f"""WITH {_PAIRS}
 SELECT experiment_id, variant_id, count(*) AS exposures, count(DISTINCT user_id) AS users,
        count(DISTINCT session_id) FILTER (WHERE session_id <> -1) AS sessions
@@ -403,3 +420,8 @@ SELECT CAST(modified_at AS DATE) AS day, count(*) AS files,
        count(*) FILTER (WHERE seconds IS NOT NULL AND status IS NULL) AS other,
        count(*) FILTER (WHERE seconds IS NULL) AS unparsed
 FROM files GROUP BY CAST(modified_at AS DATE)"""
+
+RUN_TIME_TREND_SQL = f"""WITH {_RUNS}
+SELECT name, CAST(modified_at AS DATE) AS day, count(*) AS ok_runs, median(seconds) AS median_seconds,
+       min(seconds) AS fastest, max(seconds) AS slowest
+FROM runs WHERE status = 'OK' GROUP BY name, CAST(modified_at AS DATE)"""

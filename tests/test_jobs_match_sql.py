@@ -26,6 +26,7 @@ CASES = {
     "deduplicated_exposures": (ej.deduplicated_exposures_job, sq.DEDUPLICATED_EXPOSURES_SQL),
     "exposures_on_merged_registry": (ej.exposures_on_merged_registry, sq.EXPOSURES_ON_MERGED_REGISTRY_SQL),
     "first_exposure_per_user": (ej.first_exposure_per_user, sq.FIRST_EXPOSURE_PER_USER_SQL),
+    "variant_funnel": (ej.variant_funnel, sq.VARIANT_FUNNEL_SQL),
     "exposure_counts_by_variant": (ej.exposure_counts_by_variant, sq.EXPOSURE_COUNTS_BY_VARIANT_SQL),
     "daily_exposures": (ej.daily_exposures, sq.DAILY_EXPOSURES_SQL),
     "multi_variant_users": (ej.multi_variant_users, sq.MULTI_VARIANT_USERS_SQL),
@@ -74,6 +75,7 @@ CASES = {
     "report_coverage": (rp.report_coverage, sq.REPORT_COVERAGE_SQL),
     "timing_by_path": (rp.timing_by_path, sq.TIMING_BY_PATH_SQL),
     "run_status_by_day": (rp.run_status_by_day, sq.RUN_STATUS_BY_DAY_SQL),
+    "run_time_trend": (rp.run_time_trend, sq.RUN_TIME_TREND_SQL),
 }
 
 
