@@ -1,6 +1,6 @@
 """Lenient JSON reading of schema-on-read payloads.
 
-``get_json_object`` is the contract for payload values: it accepts single
+``get_json_object`` defines how payload values are read: it accepts single
 quotes, ignores text after a complete value, takes the first non-null of a
 repeated key, decodes escapes, returns numbers as their shortest text and
 objects as compact JSON, and yields NULL for NULL, empty or unparseable text,
