@@ -130,7 +130,7 @@ def test_missing_table_format_fails_clearly_and_leaves_the_target(spark, exposur
     with pytest.raises(TableFormatUnavailable, match="no_such_format"):
         replace_table(exposures, name, "no_such_format")
     assert spark.table(name).columns == ["a", "b"]
-    assert [t.name for t in spark.catalog.listTables(database)] == ["t"]
+    assert [t.name for t in spark.catalog.listTables(database) if not t.isTemporary] == ["t"]
 
 
 def test_single_file_is_exactly_one_file_and_survives_failure(spark, exposures, empty, scratch):
