@@ -41,17 +41,20 @@ def frequent_experiment_keys(
 ) -> DataFrame:
     """Payload experiment keys holding at least ``min_share`` of keyed exposure events, with counts.
 
-    Counts per key are combined map-side, so the shuffle carries one partial
-    count per key and task.  The total, one number, is the sum of those
-    counts; the threshold it sets is then applied to the same aggregate.
-    The counts are exact, which meets any error bound an estimate would be
-    held to.
+    The event log is read once: counts per key are combined map-side,
+    then written to the session's checkpoint folder, which also cuts their
+    lineage.  The total, one number, and the threshold it sets both come
+    from that small saved table.  The counts are exact, which meets any
+    error bound an estimate would be held to.
     """
     keys = filter_event_type(events, exposure_type).select(
         json_extract("event_properties", EXPERIMENT_KEY_PATH).alias("experiment_key")
     )
-    counts = keys.where(F.col("experiment_key").isNotNull()).groupBy("experiment_key").agg(
-        F.count(F.lit(1)).alias("events_estimate")
+    counts = (
+        keys.where(F.col("experiment_key").isNotNull())
+        .groupBy("experiment_key")
+        .agg(F.count(F.lit(1)).alias("events_estimate"))
+        .checkpoint()
     )
     total = counts.agg(F.sum("events_estimate")).first()[0] or 0
     return counts.where(F.col("events_estimate") >= F.lit(float(min_share) * float(total)))

@@ -11,13 +11,13 @@ from exposurekit.functions.dates import calendar_day
 def redelivered_events(events: DataFrame) -> DataFrame:
     """Per ingestion day: rows, distinct events, copies, and events also ingested on another day.
 
-    Rows are first reduced to one per (event_id, day), then counted per
-    event across days; event ids are spread evenly, so neither step gathers
-    a large group.
+    Rows are shuffled once, by ``event_id``; counting per (event_id, day)
+    and then per event across days both reuse that partitioning, so no
+    second exchange is needed.  Event ids are spread evenly (copies are a
+    few per id), so no task gathers a large group.
     """
-    per_day = events.groupBy("event_id", calendar_day("ingested_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    by_event = events.select("event_id", calendar_day("ingested_at").alias("day")).repartition("event_id")
+    per_day = by_event.groupBy("event_id", "day").agg(F.count(F.lit(1)).alias("n"))
     days_of_event = F.count(F.lit(1)).over(Window.partitionBy("event_id"))
     tagged = per_day.withColumn("_days", days_of_event)
     agg = tagged.groupBy("day").agg(

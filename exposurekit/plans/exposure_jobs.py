@@ -184,6 +184,9 @@ def approx_distinct_sessions_per_day(spark: SparkSession, source_dir: str) -> Da
 
 
 def approx_frequent_experiment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from exposurekit.plans.workspace import shared_root
+
+    shared_root(spark)
     return approx.frequent_experiment_keys(event_log(spark, source_dir), 0.01, PARAMS.exposure_type)
 
 
