@@ -70,7 +70,7 @@ def filter_since(events: DataFrame, since: DateLike = DEFAULTS.since, column: st
     return events.where(F.col(column) >= literal_like(events, column, since))
 
 
-def active_or_recent(
+def filter_active_or_recent(
     experiments: DataFrame,
     active_status: str = DEFAULTS.active_status,
     lookback_days: int = DEFAULTS.lookback_days,
@@ -93,7 +93,7 @@ def active_or_recent_with_cutoff(
     as_of: DateLike | None = None,
 ) -> DataFrame:
     """``active_or_recent`` with the registry's identifying columns and the cutoff shown."""
-    return active_or_recent(experiments, active_status, lookback_days, as_of).select(
+    return filter_active_or_recent(experiments, active_status, lookback_days, as_of).select(
         "id", "name", "status", "date_created", lookback_cutoff(lookback_days, as_of).alias("cutoff")
     )
 
@@ -131,6 +131,23 @@ def join_on_json_key(
     return joined.drop("_right_key")
 
 
+def project_exposures(joined: DataFrame, json_col: str = "event_properties") -> DataFrame:
+    """The seven exposure columns from an event-to-registry join (as ``join_on_json_key`` returns it).
+
+    Three registry columns are renamed, three event columns kept and the
+    variant read from the payload as text.
+    """
+    return joined.select(
+        F.col("id").alias("experiment_id"),
+        F.col("name").alias("experiment_name"),
+        "status",
+        "session_id",
+        "user_id",
+        json_extract(json_col, VARIANT_PATH).alias("variant_id"),
+        F.col("event_time").alias("exposure_time"),
+    )
+
+
 def exposure_pairs(
     events: DataFrame,
     experiments: DataFrame,
@@ -151,7 +168,7 @@ def exposure_pairs(
     """
     if filtered:
         events = filter_since(filter_event_type(events, params.exposure_type), params.since)
-        experiments = active_or_recent(experiments, params.active_status, params.lookback_days, params.as_of)
+        experiments = filter_active_or_recent(experiments, params.active_status, params.lookback_days, params.as_of)
     ev = events.select(
         "session_id",
         "user_id",

@@ -33,7 +33,7 @@ from exposurekit.sinks.materialize import (
     fetch_arrow,
     overwrite_parquet,
     parquet_directory,
-    publish_many,
+    materialize_many,
     replace_table,
     single_file,
     timed_run,
@@ -202,7 +202,7 @@ def exposures_publish_many(
     """
     df = exposures(spark, source_dir)
     sinks = {name: pair[0] for name, pair in _sinks(spark, df.schema, table_format).items() if name != "arrow_file"}
-    return publish_many(df, sinks, cache=cache)
+    return materialize_many(df, sinks, cache=cache)
 
 
 def _multiset_equal(a: DataFrame, b: DataFrame) -> bool:
@@ -252,7 +252,7 @@ def materialization_speed_comparison(spark: SparkSession, source_dir: str, repea
     runs: list[RunRecord] = []
     for attempt in range(repeats + 1):
         df = exposures(spark, source_dir)
-        manifest = publish_many(df, {n: p[0] for n, p in _sinks(spark, df.schema, "orc").items()}, cache=False).collect()
+        manifest = materialize_many(df, {n: p[0] for n, p in _sinks(spark, df.schema, "orc").items()}, cache=False).collect()
         if attempt > 0:
             runs.extend(RunRecord(r.name, r.status, r.seconds, r.rows, r.error) for r in manifest)
     schema = T.StructType(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,10 +54,9 @@ def append_since_mark(
     """
     spark = events.sparkSession
     mark = last_mark(spark, marks_path)
-    bound = F.lit(upper_bound).cast("timestamp_ntz")
-    window = F.col(time_col) <= bound
+    window = F.col(time_col) <= _zone_less(upper_bound)
     if mark is not None:
-        window = window & (F.col(time_col) > F.lit(mark).cast("timestamp_ntz"))
+        window = window & (F.col(time_col) > _zone_less(mark))
     new_rows = build(events.where(window))
     token = FIRST_RUN if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
     rows = count_written(
@@ -71,6 +70,11 @@ def append_since_mark(
     return rows
 
 
+def _zone_less(moment: dt.datetime) -> Column:
+    """``moment`` as a zone-less timestamp literal, read exactly as written whatever the time zones."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """The appended table's rows, without the run partition column."""
     return spark.read.parquet(target).drop(RUN_COLUMN)

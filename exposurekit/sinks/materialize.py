@@ -145,6 +145,11 @@ def replace_table(df: DataFrame, name: str, provider: str | None = None) -> int:
     return rows
 
 
+def replace_table_using(df: DataFrame, name: str, provider: str) -> int:
+    """``replace_table`` with the table format named explicitly, for example ``"delta"`` or ``"orc"``."""
+    return replace_table(df, name, provider)
+
+
 def fetch_arrow(df: DataFrame, max_rows: int | None = None) -> pa.Table:
     """The whole result as one Arrow table in the calling program.
 
@@ -265,7 +270,7 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def publish_many(df: DataFrame, sinks: Mapping[str, Sink], cache: bool = True) -> DataFrame:
+def materialize_many(df: DataFrame, sinks: Mapping[str, Sink], cache: bool = True) -> DataFrame:
     """Write ``df`` to every sink in ascending name order and return a manifest of outcomes.
 
     A failing sink is recorded as ``CRASH`` with its error and the next one

@@ -13,6 +13,11 @@ from exposurekit.operators.exposures import (
     ExposureParams,
     active_or_recent_with_cutoff,
     experiment_exposures,
+    filter_active_or_recent,
+    filter_event_type,
+    filter_since,
+    join_on_json_key,
+    project_exposures,
 )
 from exposurekit.operators.joins import fits_broadcast, join_dimension
 
@@ -81,6 +86,16 @@ def test_edge_rows_give_exactly_the_seven_expected_exposures(edge_events, edge_e
     ]
 
 
+def test_the_parts_compose_to_the_query(edge_events, edge_experiments):
+    events = filter_since(filter_event_type(edge_events, "experiment:expose"), "2025-01-01")
+    experiments = filter_active_or_recent(edge_experiments, "running", 90, "2025-06-30")
+    joined = join_on_json_key(events, experiments, "event_properties", "$.experiment_id", "name")
+    by_parts = project_exposures(joined)
+    whole = experiment_exposures(edge_events, edge_experiments, EDGE_PARAMS)
+    assert by_parts.columns == whole.columns
+    assert sorted(by_parts.collect(), key=str) == sorted(whole.collect(), key=str)
+
+
 def test_output_types(edge_events, edge_experiments):
     out = experiment_exposures(edge_events, edge_experiments, EDGE_PARAMS)
     assert out.schema.simpleString() == (

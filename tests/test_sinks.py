@@ -20,7 +20,7 @@ from exposurekit.sinks.materialize import (
     fetch_arrow,
     overwrite_parquet,
     parquet_directory,
-    publish_many,
+    materialize_many,
     replace_table,
     single_file,
     write_partitioned_by_day,
@@ -178,7 +178,7 @@ def test_publish_many_carries_on_after_a_failure(spark, exposures, scratch, data
         "a_dir": parquet_directory(f"{scratch}/dir"),
         "c_file": single_file(f"{scratch}/one.parquet"),
     }
-    manifest = publish_many(exposures, sinks).collect()
+    manifest = materialize_many(exposures, sinks).collect()
     n = exposures.count()
     assert [(r.name, r.status, r.rows) for r in manifest] == [("a_dir", "OK", n), ("b_broken", "CRASH", None), ("c_file", "OK", n)]
     assert manifest[1].error and "no_such_format" in manifest[1].error
