@@ -122,68 +122,84 @@ def exposures_on_merged_registry(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def first_exposure_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each signed-in user's first exposure to each experiment: time, variant, session, and counts."""
     return m.first_exposure_per_user(_exposures(spark, source_dir))
 
 
 def exposure_counts_by_variant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposures, distinct users and distinct real sessions per experiment and variant."""
     return m.exposure_counts_by_variant(_exposures(spark, source_dir))
 
 
 def daily_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposures and distinct users per experiment and calendar day of the exposure."""
     return m.daily_exposures(_exposures(spark, source_dir))
 
 
 def multi_variant_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who saw two or more variants of one experiment, which contaminates the comparison."""
     return m.multi_variant_users(_exposures(spark, source_dir))
 
 
 def experiment_exposure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One line per exposed experiment: volume, reach, variants seen and time span."""
     return m.experiment_exposure_summary(_exposures(spark, source_dir))
 
 
 def top_experiments_by_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty experiments with the most exposures, ranked, ties by id."""
     return m.top_experiments_by_exposures(_exposures(spark, source_dir), k=20)
 
 
 def exposures_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposures per experiment, variant and exact platform text."""
     return m.exposures_by_platform(_pairs(spark, source_dir, event_columns=["platform"]))
 
 
 def exposures_before_creation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per experiment, exposures dated before its registered creation day."""
     return m.exposures_before_creation(_pairs(spark, source_dir, registry_columns=["date_created"]))
 
 
 def late_arriving_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per experiment, exposures ingested over a day late or before their own event time."""
     return m.late_arriving_exposures(_pairs(spark, source_dir, event_columns=["ingested_at"]), lateness_hours=24.0)
 
 
 def undeclared_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposures whose variant is missing or not among the experiment's declared variants."""
     return m.undeclared_variants(_pairs(spark, source_dir, registry_columns=["variants"]))
 
 
 def user_exposure_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each signed-in user's experiments in the order first seen, with the first variant of each."""
     return m.user_exposure_history(m.first_exposure_per_user(_exposures(spark, source_dir)))
 
 
 def variant_purchase_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per experiment and first variant, exposed users who purchased at or after exposure."""
     first = m.first_exposure_per_user(_exposures(spark, source_dir))
     return m.variant_purchase_conversion(first, event_log(spark, source_dir))
 
 
 def sample_ratio_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chi-square test of an even user split over each experiment's declared variants."""
     first = m.first_exposure_per_user(_exposures(spark, source_dir))
     return m.sample_ratio_check(first, experiment_registry(spark, source_dir))
 
 
 def approx_distinct_users_per_variant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct users per experiment and variant, from mergeable sketches."""
     return approx.approx_distinct_users_per_variant(_exposures(spark, source_dir))
 
 
 def approx_distinct_sessions_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct real sessions with an exposure per day."""
     return approx.approx_distinct_sessions_per_day(_exposures(spark, source_dir))
 
 
 def approx_frequent_experiment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload experiment keys holding at least 1% of keyed exposure events."""
     from exposurekit.plans.workspace import shared_root
 
     shared_root(spark)
@@ -191,10 +207,12 @@ def approx_frequent_experiment_keys(spark: SparkSession, source_dir: str) -> Dat
 
 
 def event_type_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and users per exact event type, flagging near misses of the exposure type."""
     return payloads.event_type_inventory(event_log(spark, source_dir), PARAMS.exposure_type)
 
 
 def payload_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposure events per payload category (missing, unparseable, no key, unknown, matched)."""
     return payloads.payload_quality_report(
         event_log(spark, source_dir), experiment_registry(spark, source_dir), PARAMS.exposure_type
     )
@@ -223,16 +241,19 @@ def variant_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unknown_experiment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload keys matching no registry name, with volume and likely causes."""
     return payloads.unknown_experiment_keys(
         event_log(spark, source_dir), experiment_registry(spark, source_dir), PARAMS.exposure_type
     )
 
 
 def payload_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level payload keys per event type in strictly well-formed payloads."""
     return payloads.payload_key_inventory(event_log(spark, source_dir))
 
 
 def redelivered_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ingestion day, rows, distinct events, copies and events ingested on other days too."""
     from exposurekit.operators.events import redelivered_events as redelivered
 
     return redelivered(event_log(spark, source_dir))

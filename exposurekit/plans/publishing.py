@@ -69,10 +69,12 @@ WHERE e.event_type = :exposure_type
 
 
 def exposures(spark: SparkSession, source_dir: str, params: ExposureParams = PARAMS) -> DataFrame:
+    """The exposure query over the source folder, computed afresh each call."""
     return experiment_exposures(event_log(spark, source_dir), experiment_registry(spark, source_dir), params)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """What a reader of the Parquet destination ``path`` sees."""
     return spark.read.parquet(path)
 
 

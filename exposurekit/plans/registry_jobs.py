@@ -45,10 +45,12 @@ def registry_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def registry_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names registered under more than one id, which make the exposure join fan out."""
     return reg.name_conflicts(experiment_registry(spark, source_dir))
 
 
 def registry_validation(spark: SparkSession, source_dir: str, as_of: str = "2025-03-31") -> DataFrame:
+    """Registry rows with problems that change what the exposure query keeps or joins."""
     return reg.validate_registry(experiment_registry(spark, source_dir), as_of)
 
 

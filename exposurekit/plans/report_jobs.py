@@ -21,6 +21,7 @@ REPORT_COLUMNS = ("name", "seconds", "compute", "connector", "materialization")
 
 
 def parsed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The parsed runs of the source's result files, with every parsed column."""
     return r.parse_run_logs(job_logs(spark, source_dir))
 
 
@@ -72,30 +73,37 @@ def report_update_from_logs(spark: SparkSession, source_dir: str, table: str | N
 
 
 def latest_run_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each job's most recent parsed run and how many runs it has."""
     return r.latest_run_per_job(parsed_runs(spark, source_dir))
 
 
 def job_run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job, runs by outcome and the spread of successful running times."""
     return r.job_run_stats(parsed_runs(spark, source_dir))
 
 
 def crash_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashed runs grouped by the last line of their error text."""
     return r.crash_reasons(parsed_runs(spark, source_dir))
 
 
 def report_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs reported without result files, and result files of jobs not reported."""
     return r.report_coverage(timing_report(spark, source_dir), job_logs(spark, source_dir))
 
 
 def timing_by_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published running times per compute target, connector and destination."""
     return r.timing_by_path(timing_report(spark, source_dir))
 
 
 def run_status_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result files per day by outcome, including files with no timing."""
     return r.run_status_by_day(job_logs(spark, source_dir))
 
 
 def approx_run_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile successful running time per kind of job."""
     return r.approx_run_time_quantiles(parsed_runs(spark, source_dir))
 
 
