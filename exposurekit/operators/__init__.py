@@ -1,0 +1 @@
+"""Row-level operators: DataFrame-to-DataFrame steps built from Spark column expressions."""

@@ -1,0 +1 @@
+"""Jobs over a source folder of Parquet tables, and SQL statements of their results."""

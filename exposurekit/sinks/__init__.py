@@ -1,0 +1 @@
+"""Destinations for any DataFrame: files, tables, Arrow, partitions, appends and merges."""

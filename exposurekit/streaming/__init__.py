@@ -1,0 +1 @@
+"""Streaming jobs: exposures and watermarked daily counts from an event stream."""
