@@ -31,9 +31,9 @@ from exposurekit.sinks.materialize import (
     catalog_table,
     count_written,
     fetch_arrow,
+    materialize_many,
     overwrite_parquet,
     parquet_directory,
-    materialize_many,
     replace_table,
     single_file,
     timed_run,

@@ -173,3 +173,16 @@ def test_shuffle_join_spreads_one_hot_key_over_many_tasks(spark):
 def test_broadcast_check_reads_at_most_the_bound(spark):
     assert fits_broadcast(spark.range(10), 10)
     assert not fits_broadcast(spark.range(11), 10)
+
+
+def test_as_of_today_records_its_run_date(spark, data_dir):
+    from exposurekit.plans.exposure_jobs import exposures_as_of_today, run_date_of
+    from exposurekit.plans.tables import event_log, experiment_registry
+
+    source = f"{data_dir}/sf0.001"
+    today = exposures_as_of_today(spark, source)
+    run_date = run_date_of(today)
+    again = experiment_exposures(
+        event_log(spark, source), experiment_registry(spark, source), ExposureParams(as_of=run_date)
+    )
+    assert sorted(today.collect(), key=str) == sorted(again.collect(), key=str)

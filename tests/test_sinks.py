@@ -18,9 +18,9 @@ from exposurekit.sinks.materialize import (
     download_to_file,
     export_single_parquet,
     fetch_arrow,
+    materialize_many,
     overwrite_parquet,
     parquet_directory,
-    materialize_many,
     replace_table,
     single_file,
     write_partitioned_by_day,
