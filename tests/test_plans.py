@@ -47,11 +47,12 @@ def test_deduplication_shuffles_exposure_keys_not_the_log(spark, source, capsys)
     assert "ingested_at" not in plan and "device_id" not in plan
 
 
-def test_redelivery_shuffles_the_log_once(spark, source, capsys):
+def test_redelivery_combines_copies_before_the_shuffle(spark, source, capsys):
     plan = formatted_plan(ej.redelivered_events(spark, source), capsys)
-    parts = shuffles(plan)
-    assert len(parts) == 2
-    assert parts[0].startswith("hashpartitioning(event_id")
+    by_event = [p for p in shuffles(plan) if p.startswith("hashpartitioning(event_id")]
+    assert len(by_event) == 1
+    # The per-event day sets are built partially in each map task, so a hot id is one row per task.
+    assert "partial_collect_set" in plan
     assert "ReadSchema: struct<event_id:bigint,ingested_at:timestamp_ntz>" in plan
 
 
