@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "user_exposure_history": ej.user_exposure_history,
     "variant_purchase_conversion": ej.variant_purchase_conversion,
     "variant_funnel": ej.variant_funnel,
+    "ordered_variant_funnel": ej.ordered_variant_funnel,
     "sample_ratio_check": ej.sample_ratio_check,
     "approx_distinct_users_per_variant": ej.approx_distinct_users_per_variant,
     "approx_distinct_sessions_per_day": ej.approx_distinct_sessions_per_day,

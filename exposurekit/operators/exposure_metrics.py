@@ -300,3 +300,62 @@ def variant_funnel(first_exposures: DataFrame, events: DataFrame, steps: tuple[s
         for i in range(len(steps))
     ]
     return agg.select("experiment_id", "variant_id", "users", *[f"step_{i + 1}" for i in range(len(steps))], *rates)
+
+
+def ordered_variant_funnel(
+    first_exposures: DataFrame, events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS
+) -> DataFrame:
+    """Per experiment and first variant: exposed users and how many completed each step in order.
+
+    A user completed steps 1..j when the log holds events of those types at
+    times t1 <= t2 <= ... <= tj with t1 at or after the first exposure.  The
+    check runs backwards, one row per user at a time: the chain for step j
+    starts from the user's latest step-j event, and each earlier step takes
+    its latest event at or before the step after it.  The prefix is complete
+    exactly when the chain's first time is at or after the first exposure
+    (the latest choices leave the most room for the steps before them).
+    Each link is an equi-join of one step's events to one row per user, so
+    no user's events are paired with each other, and a very active user's
+    rows are split by adaptive skew handling rather than multiplied.
+    """
+    timed = events.where(
+        F.col("event_type").isin(*steps) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+    )
+
+    def times(i: int) -> DataFrame:
+        return timed.where(F.col("event_type") == F.lit(steps[i])).select("user_id", F.col("event_time").alias("t"))
+
+    starts = []
+    for j in range(len(steps)):
+        bound = times(j).groupBy("user_id").agg(F.max("t").alias("bound"))
+        for i in range(j - 1, -1, -1):
+            bound = (
+                times(i)
+                .join(bound, "user_id")
+                .where(F.col("t") <= F.col("bound"))
+                .groupBy("user_id")
+                .agg(F.max("t").alias("bound"))
+            )
+        starts.append(bound.select("user_id", F.lit(j).alias("_step"), "bound"))
+    chained = starts[0]
+    for more in starts[1:]:
+        chained = chained.unionByName(more)
+    per_user = chained.groupBy("user_id").agg(
+        *[F.max(F.when(F.col("_step") == j, F.col("bound"))).alias(f"_start_{j}") for j in range(len(steps))]
+    )
+    users = first_exposures.where(F.col("first_variant").isNotNull()).select(
+        "experiment_id", "user_id", "first_variant", "first_exposure_time"
+    )
+    joined = users.join(per_user, "user_id", "left")
+    reached = [
+        F.count_if(F.coalesce(F.col(f"_start_{j}") >= F.col("first_exposure_time"), F.lit(False))).alias(f"step_{j + 1}")
+        for j in range(len(steps))
+    ]
+    agg = joined.groupBy("experiment_id", F.col("first_variant").alias("variant_id")).agg(
+        F.count(F.lit(1)).alias("users"), *reached
+    )
+    rates = [
+        (F.col(f"step_{j + 1}").cast("double") / F.col("users").cast("double")).alias(f"step_{j + 1}_rate")
+        for j in range(len(steps))
+    ]
+    return agg.select("experiment_id", "variant_id", "users", *[f"step_{j + 1}" for j in range(len(steps))], *rates)

@@ -240,6 +240,12 @@ def variant_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.variant_funnel(first, event_log(spark, source_dir))
 
 
+def ordered_variant_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per experiment and first variant, users who started checkout after exposure, then purchased after that."""
+    first = m.first_exposure_per_user(_exposures(spark, source_dir))
+    return m.ordered_variant_funnel(first, event_log(spark, source_dir))
+
+
 def unknown_experiment_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payload keys matching no registry name, with volume and likely causes."""
     return payloads.unknown_experiment_keys(

@@ -138,6 +138,25 @@ SELECT experiment_id, variant_id, users, step_1, step_2,
        CAST(step_1 AS DOUBLE) / users AS step_1_rate, CAST(step_2 AS DOUBLE) / users AS step_2_rate
 FROM counted"""
 
+ORDERED_VARIANT_FUNNEL_SQL = f"""WITH {_PAIRS}, {_FIRSTS}, checkout AS (
+  SELECT user_id, event_time FROM event_log WHERE event_type = 'checkout:start' AND user_id IS NOT NULL
+), purchase AS (
+  SELECT user_id, event_time FROM event_log WHERE event_type = 'purchase' AND user_id IS NOT NULL
+), counted AS (
+  SELECT f.experiment_id, f.first_variant AS variant_id, count(*) AS users,
+         count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM checkout c WHERE c.user_id = f.user_id AND c.event_time >= f.first_exposure_time)) AS step_1,
+         count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM checkout c JOIN purchase p ON p.user_id = c.user_id AND p.event_time >= c.event_time
+           WHERE c.user_id = f.user_id AND c.event_time >= f.first_exposure_time)) AS step_2
+  FROM first_exposures f
+  WHERE f.first_variant IS NOT NULL
+  GROUP BY f.experiment_id, f.first_variant
+)
+SELECT experiment_id, variant_id, users, step_1, step_2,
+       CAST(step_1 AS DOUBLE) / users AS step_1_rate, CAST(step_2 AS DOUBLE) / users AS step_2_rate
+FROM counted"""
+
 EXPOSURE_COUNTS_BY_VARIANT_SQL = f"""WITH {_PAIRS}
 SELECT experiment_id, variant_id, count(*) AS exposures, count(DISTINCT user_id) AS users,
        count(DISTINCT session_id) FILTER (WHERE session_id <> -1) AS sessions

@@ -27,6 +27,7 @@ CASES = {
     "exposures_on_merged_registry": (ej.exposures_on_merged_registry, sq.EXPOSURES_ON_MERGED_REGISTRY_SQL),
     "first_exposure_per_user": (ej.first_exposure_per_user, sq.FIRST_EXPOSURE_PER_USER_SQL),
     "variant_funnel": (ej.variant_funnel, sq.VARIANT_FUNNEL_SQL),
+    "ordered_variant_funnel": (ej.ordered_variant_funnel, sq.ORDERED_VARIANT_FUNNEL_SQL),
     "exposure_counts_by_variant": (ej.exposure_counts_by_variant, sq.EXPOSURE_COUNTS_BY_VARIANT_SQL),
     "daily_exposures": (ej.daily_exposures, sq.DAILY_EXPOSURES_SQL),
     "multi_variant_users": (ej.multi_variant_users, sq.MULTI_VARIANT_USERS_SQL),
