@@ -12,16 +12,17 @@ import hashlib
 import heapq
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from exposurekit.llm.tables import documents, id_type, record_batch
 
-NEVER = np.int64(2**31)
+NEVER = 2**31
 CACHE_WORDS = 400_000
 LONG_WORD = 64
 TOKENIZER = "word_bpe_49k.json"
@@ -47,9 +48,12 @@ class WordEncoder:
         self.vocab: dict[str, int] = model["vocab"]
         self.end = model["end_of_word_suffix"] or ""
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = regex.compile(split).findall
+        for kind in "LN":  # only Latin-1 texts are split here
+            latin = "".join(chr(i) for i in range(256) if unicodedata.category(chr(i))[0] == kind)
+            split = split.replace(f"\\p{{{kind}}}", latin)
+        self.split = re.compile(split.replace("\\s", "\\t-\\r \\x85\\xa0")).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
+        self.find_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.letters = dict(enumerate(_byte_letters()))
         self.text = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         size = max(self.text) + 1
@@ -62,7 +66,8 @@ class WordEncoder:
             pairs.append((self.vocab[a] * size + self.vocab[b], k, made))
             if self.rank[made] < 0:
                 self.rank[made], self.left[made], self.right[made] = k, self.vocab[a], self.vocab[b]
-        self.merges = {key: (k, made) for key, k, made in pairs}
+        self.merges = {key: k for key, k, _ in pairs}
+        self.made = [made for _, _, made in pairs]
         pairs.sort()
         self.pair_keys = np.array([p[0] for p in pairs])
         self.pair_ranks = np.array([p[1] for p in pairs])
@@ -73,8 +78,13 @@ class WordEncoder:
         for t in made[np.argsort(self.rank[made])]:
             sound[t] &= sound[self.left[t]] & sound[self.right[t]]
         self.greedy = {t: i for t, i in self.vocab.items() if sound[i]}
-        self.longest = max(map(len, self.greedy))
-        self.words: dict[str, tuple[str, str, int]] = {}
+        # By the first three letters, how far the longest token that starts with them goes.
+        self.reach: dict[str, int] = {}
+        for token in self.greedy:
+            length = len(token) - len(self.end) if token.endswith(self.end) else len(token)
+            self.reach[token[:3]] = max(length, self.reach.get(token[:3], 3))
+        self.ids_of: dict[str, str] = {}
+        self.text_of: dict[str, str] = {}
 
     def agree(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """Whether merging keeps the border between tokens ``a`` and ``b``, up to a merge rank if given.
@@ -107,41 +117,43 @@ class WordEncoder:
             b[open_] = np.where(undo_right, self.left[y], y)
         return good
 
-    def propose(self, word: str) -> list[int]:
-        """The word's tokens by longest match from the left; ends the word with its last token."""
+    def _units(self, word: str) -> list[str]:
         units = [self.letters[b] for b in word.encode()]
         units[-1] += self.end
+        return units
+
+    def propose(self, word: str) -> list[int]:
+        """The word's tokens by longest match from the left; only the last token ends the word."""
+        units = self._units(word)
         text, n, at, out = "".join(units), len(units), 0, []
         while at < n:
-            for stop in range(min(n, at + self.longest), at, -1):
-                token = self.greedy.get(text[at:] if stop == n else text[at:stop])
-                if token is not None:
-                    break
+            reach = at + self.reach.get(text[at : at + 3], 3)
+            token = self.greedy.get(text[at:]) if reach >= n else None
+            stop = n
+            if token is None:
+                for stop in range(min(n - 1, reach), at, -1):
+                    token = self.greedy.get(text[at:stop])
+                    if token is not None:
+                        break
             out.append(token)
             at = stop
         return out
 
     def merge(self, word: str) -> list[int]:
         """The word's tokens by merging the pair of lowest rank, leftmost first, until none is left."""
-        units = [self.letters[b] for b in word.encode()]
-        units[-1] += self.end
-        ids = [self.vocab[u] for u in units]
+        ids = [self.vocab[u] for u in self._units(word)]
         if len(ids) > LONG_WORD:
             return self._merge_long(ids)
-        while len(ids) > 1:
-            found = [self.merges.get(x * self.size + y, (NEVER, 0)) for x, y in zip(ids, ids[1:])]
-            rank, made = min(found)
-            if rank == NEVER:
-                break
-            out, k = [], 0
-            while k < len(ids):
-                if k < len(found) and found[k][0] == rank:
-                    out.append(made)
-                    k += 2
-                else:
-                    out.append(ids[k])
-                    k += 1
-            ids = out
+        size, rank_of = self.size, self.merges.get
+        ranks = [rank_of(x * size + y, NEVER) for x, y in zip(ids, ids[1:])]
+        while ranks and (rank := min(ranks)) < NEVER:
+            k = ranks.index(rank)
+            ids[k] = self.made[rank]
+            del ids[k + 1], ranks[k]
+            if k:
+                ranks[k - 1] = rank_of(ids[k - 1] * size + ids[k], NEVER)
+            if k < len(ranks):
+                ranks[k] = rank_of(ids[k] * size + ids[k + 1], NEVER)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
@@ -153,16 +165,16 @@ class WordEncoder:
             if k >= 0 and after[k] >= 0:
                 pair = ids[k] * self.size + ids[after[k]]
                 if pair in self.merges:
-                    heapq.heappush(heap, (self.merges[pair][0], k, pair))
+                    heapq.heappush(heap, (self.merges[pair], k, pair))
 
         for k in range(len(ids)):
             offer(k)
         while heap:
-            _, k, pair = heapq.heappop(heap)
+            rank, k, pair = heapq.heappop(heap)
             other = after[k]
             if ids[k] < 0 or other < 0 or ids[k] * self.size + ids[other] != pair:
                 continue
-            ids[k], ids[other] = self.merges[pair][1], -1
+            ids[k], ids[other] = self.made[rank], -1
             after[k] = after[other]
             if after[k] >= 0:
                 before[after[k]] = k
@@ -199,33 +211,30 @@ class WordEncoder:
         return [bytes(back[c] for c in part).decode() for part, _ in parts]
 
     def learn(self, words: set[str]) -> None:
-        """Adds words to the table of their ids, decoded text and length."""
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        fresh = list(words)
+        """Makes sure that the tables of ids and decoded text hold these words."""
+        fresh = words - self.ids_of.keys()
+        if not self.ids_of or len(self.ids_of) + len(fresh) > CACHE_WORDS:
+            self.ids_of = {t: str(i) for t, i in self.special.items()}
+            self.text_of = {t: t for t in self.special}
+            fresh = words - self.special.keys()
+        fresh = list(fresh)
         for word, ids in zip(fresh, self.encode_words(fresh)):
-            self.words[word] = (" ".join(map(str, ids)), " ".join(self.text[i] for i in ids), len(ids))
+            self.ids_of[word] = " ".join(map(str, ids))
+            self.text_of[word] = " ".join([self.text[i] for i in ids])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """Per text its number of tokens, the ids and the decoded text, both joined by blanks."""
         split = []
         for text in texts:
-            parts = self.find_special(text) if "<|" in text else [text]
-            split.append([[p] if k % 2 else self.pieces(p) for k, p in enumerate(parts) if p])
-        known = self.words
-        fresh = {w for parts in split for words in parts for w in words if w not in known}
-        fresh -= self.special.keys()
-        if len(known) > CACHE_WORDS:
-            fresh = {w for parts in split for words in parts for w in words} - self.special.keys()
-        self.learn(fresh)
-        marks = {t: (str(i), t, 1) for t, i in self.special.items()}
-        for parts in split:
-            found = [known[w] if w in known else marks[w] for words in parts for w in words]
-            if found:
-                ids, decoded, sizes = zip(*found)
-                yield sum(sizes), " ".join(ids), " ".join(decoded)
+            if "<|" in text:
+                parts = enumerate(self.find_special(text))
+                split.append([w for k, part in parts for w in ([part] if k % 2 else self.pieces(part))])
             else:
-                yield 0, "", ""
+                split.append(self.pieces(text))
+        self.learn(set().union(*split))
+        for words in split:
+            ids = " ".join(map(self.ids_of.__getitem__, words))
+            yield ids.count(" ") + bool(ids), ids, " ".join(map(self.text_of.__getitem__, words))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
