@@ -74,8 +74,9 @@ class TextBlock:
 
     @classmethod
     def of(cls, texts: pa.Array) -> TextBlock:
-        texts = pc.fill_null(texts, "")
-        wide = pa.types.is_large_string(texts.type)
+        if texts.null_count:
+            texts = pc.fill_null(texts, "")
+        wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64 if wide else np.int32)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
