@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
+from exposurekit.llm import repeated_sentences
 from exposurekit.llm.repeated_bytes import LENGTH, remove_repeated_bytes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept int"
@@ -51,3 +53,43 @@ def test_rows_without_id_or_sharing_one_stay_whole(spark):
     docs = spark.createDataFrame([(None, text), (None, text), (3, text), (3, text), (3, "x" + text[5:])], "doc_id int, text string")
     assert {r["n_removed"] for r in remove_repeated_bytes(docs).collect()} == {0}
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def plain_sentences(text: str) -> list[str]:
+    return re.findall(r"\S+(?:[^\S\n]+\S+)*?(?:(?<=[.!?])(?=\s|$)|(?=\s*\n)|(?=\s*$))", text)
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    rng = random.Random(2)
+    sentence = lambda: " ".join(rng.choice("ab cd efg hé ij".split()) for _ in range(rng.randrange(1, 14))) + rng.choice([".", "!", "\n"])
+    pool = [" ".join(sentence() for _ in range(k)) for k in (2, 3, 4, 6, 9)]
+    texts = [None, "", " \n ", *("\n".join(rng.choice(pool) if rng.random() < 0.4 else sentence() for _ in range(7)) for _ in range(80))]
+    texts += texts[-2:]
+    seen: dict[tuple, tuple] = {}
+    expected = {}
+    for i, text in enumerate(texts):
+        parts = [s.split() for s in plain_sentences(text or "")]
+        gone = set()
+        for k in range(len(parts)):
+            end = next((e for e in range(k + 3, len(parts) + 1) if sum(map(len, parts[k:e])) >= 16), None)
+            run = end and tuple(w for p in parts[k:end] for w in p)
+            if run and seen.setdefault(run, (i, k)) != (i, k):
+                gone |= set(range(k, end))
+        expected[i] = (len(parts), len(gone), [w for k, p in enumerate(parts) if k not in gone for w in p])
+    docs = spark.createDataFrame([(i, t, "l", None, 1, 2) for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    got = repeated_sentences.remove_repeated_sentences(docs, breath_words=2**62).collect()
+    assert {r[0]: (r[1], r[2], (r[3] or "").split()) for r in got} == expected
+    assert [r[3] for r in got if r[0] < 3] != [] and {r[3] for r in got if r[0] == 0} == {None}
+    assert repeated_sentences.remove_repeated_sentences(docs.limit(0)).count() == 0
+
+
+def test_long_shared_passages_go_and_own_text_stays(spark):
+    rng = random.Random(6)
+    words = lambda n: [("".join(rng.choice("aeiounrst") for _ in range(6))) for _ in range(n)]
+    passage, own = words(70), [words(100) for _ in range(6)]
+    texts = [" ".join(o[:50] + passage + o[50:]) for o in own]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"].split() for r in repeated_sentences.remove_repeated_sentences(docs).collect()}
+    assert left[0] == texts[0].split()
+    for i in range(1, 6):
+        assert set(own[i]) <= set(left[i]) and len(set(passage) & set(left[i])) < 45
