@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposurekit.llm.tables import documents, id_type, record_batch
-from exposurekit.llm.text import BYTE_CODES, RangeHash, TextBlock, text_blocks
+from exposurekit.llm.text import BYTE_CODES, RangeHash, TextBlock, mix, text_blocks
 
 LENGTH = 50
 TRIGGER = 16
@@ -51,13 +51,14 @@ def phrases(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     new[1:] = (trigger[1:] != trigger[:-1]) | (doc[1:] != doc[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at))[: len(first)] - 1
-    return trigger[first], doc[first], at[first], at[last]
+    # The smallest hashes crowd near zero; mixed again, they spread over buckets and filter.
+    return mix(trigger[first]), doc[first], at[first], at[last]
 
 
 def _bucket_power(docs: DataFrame) -> int:
     """Buckets, as a power of two, for at least one in each shuffle partition."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(20, max(6, (partitions - 1).bit_length()))
+    return min(20, max(7, (partitions - 1).bit_length()))
 
 
 def _shared_triggers(docs: DataFrame, power: int) -> np.ndarray:
