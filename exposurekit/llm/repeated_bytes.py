@@ -25,6 +25,9 @@ LENGTH = 50
 TRIGGER = 16
 #: The trigger filter has two to this power bits (16 MB), whatever the input's size.
 FILTER_POWER = 27
+#: Phrases travel in compressed pieces, one for each bucket and piece of text.
+PACKED = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int32()), ("start", pa.int32()), ("phrase", pa.binary())])
+PIECE_BYTES = 2 << 20
 
 
 def _least(x: np.ndarray, width: int) -> np.ndarray:
@@ -112,7 +115,9 @@ def _runs(flags: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _repeats(group: pa.Table) -> pa.Table:
     """For the phrases of some triggers, the ranges of 50-byte strings that an earlier document holds."""
-    group = group.combine_chunks()
+    packed = zip(group["size"].to_pylist(), group["phrases"])
+    parts = [pa.ipc.read_record_batch(pa.decompress(p.as_buffer(), n, "zstd"), PACKED) for n, p in packed]
+    group = pa.Table.from_batches(parts).combine_chunks()
     ids, start = group["doc_id"].to_numpy(), group["start"].to_numpy().astype(np.int64)
     block = TextBlock.of(group["phrase"].chunk(0))
     codes = RangeHash(BYTE_CODES[block.data])
@@ -147,7 +152,7 @@ def _repeats(group: pa.Table) -> pa.Table:
 
 
 def _text_hashes(block: TextBlock) -> np.ndarray:
-    return RangeHash(BYTE_CODES[block.data])(block.offsets[:-1], block.offsets[1:]).view(np.int64)
+    return RangeHash(BYTE_CODES[block.data])(block.offsets[:-1], block.offsets[1:]).astype(np.uint32).view(np.int32)
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -165,26 +170,33 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, block in text_blocks(batch):
+            for rows, block in text_blocks(batch, size=PIECE_BYTES):
                 trigger, doc, first, last = phrases(block)
                 bit = trigger >> np.uint64(64 - FILTER_POWER)
                 octet = shared.value[(bit >> np.uint64(3)).astype(np.int64)]
                 hit = np.flatnonzero(octet >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1)
+                bucket = (trigger[hit] >> np.uint64(64 - power)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                hit, bucket = hit[order], bucket[order]
                 doc, first, last = doc[hit], first[hit], last[hit]
                 data = block.data.tobytes()
+                text = [data[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
+                columns = [rows.column(0).take(pa.array(doc)).cast(pa.int64()), pa.array(_text_hashes(block)[doc])]
+                columns += [pa.array((first - block.offsets[doc]).astype(np.int32)), pa.array(text, pa.binary())]
+                whole = pa.RecordBatch.from_arrays(columns, schema=PACKED)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                parts = [whole.slice(a, b - a).serialize() for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((trigger[hit] >> np.uint64(64 - power)).astype(np.int32)),
-                        rows.column(0).take(pa.array(doc)),
-                        pa.array(_text_hashes(block)[doc]),
-                        pa.array((first - block.offsets[doc]).astype(np.int32)),
-                        pa.array([data[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())], pa.binary()),
+                        pa.array(bucket[cuts]),
+                        pa.array([p.size for p in parts], pa.int32()),
+                        pa.array([pa.compress(p, "zstd", asbytes=True) for p in parts], pa.binary()),
                     ],
-                    names=["bucket", "doc_id", "text_hash", "start", "phrase"],
+                    names=["bucket", "size", "phrases"],
                 )
 
-    sent = known.mapInArrow(send, f"bucket int, doc_id {kind}, text_hash long, start int, phrase binary")
-    found = sent.groupBy("bucket").applyInArrow(_repeats, f"doc_id {kind}, text_hash long, ranges binary")
+    sent = known.mapInArrow(send, "bucket int, size int, phrases binary")
+    found = sent.groupBy("bucket").applyInArrow(_repeats, "doc_id long, text_hash int, ranges binary")
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "ranges")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,12 +127,14 @@ class Words:
         return starts, RangeHash(self.hash)(starts, starts + size)
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
-    """A batch in pieces of about ``BLOCK_BYTES`` of text each; one longer text makes a piece of its own."""
+def text_blocks(
+    batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+    """A batch in pieces of about ``size`` bytes of text each; one longer text makes a piece of its own."""
     whole = TextBlock.of(batch.column(batch.schema.get_field_index(column)))
     start = 0
     while start < whole.n:
-        bound = whole.offsets[start] + BLOCK_BYTES
+        bound = whole.offsets[start] + size
         end = max(start + 1, int(np.searchsorted(whole.offsets, bound, "right")) - 1)
         low, high = whole.offsets[start], whole.offsets[end]
         yield batch.slice(start, end - start), TextBlock(whole.data[low:high], whole.offsets[start : end + 1] - low)
