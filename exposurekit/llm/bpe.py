@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from exposurekit.llm.tables import documents, id_type, record_batch
+from exposurekit.llm.text import release_memory
 
 NEVER = 2**31
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 LONG_WORD = 64
 TOKENIZER = "word_bpe_49k.json"
 
@@ -288,6 +289,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, with_tokens:
                     columns.append([np.fromstring(i, np.int32, sep=" ") for i in raw])
                 yield record_batch(pa.schema(fields), columns)
                 start += len(texts)
+            release_memory()
 
     schema = f"doc_id {id_type(docs, 'doc_id')}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += ", tokens array<int>" if with_tokens else ""

@@ -139,3 +139,9 @@ def text_blocks(
         low, high = whole.offsets[start], whole.offsets[end]
         yield batch.slice(start, end - start), TextBlock(whole.data[low:high], whole.offsets[start : end + 1] - low)
         start = end
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hands Arrow's free memory back, since a worker process outlives its task and serves later stages too."""
+    pa.default_memory_pool().release_unused()
