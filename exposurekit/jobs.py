@@ -57,9 +57,7 @@ JOBS: dict[str, Job] = {
     "registry_validation": rj.registry_validation,
     "sql_text_exposures": pub.sql_text_exposures,
     "exposures_publish_many": pub.exposures_publish_many,
-    "sink_outputs_agree": pub.sink_outputs_agree,
     "materialization_speed_comparison": pub.materialization_speed_comparison,
-    "benchmark_suite_run": pub.benchmark_suite_run,
     "exposures_incremental_append": pub.exposures_incremental_append,
     "exposures_upsert_by_event": pub.exposures_upsert_by_event,
     "exposures_streaming": st.exposures_streaming,

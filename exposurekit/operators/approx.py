@@ -1,13 +1,13 @@
 """Approximate aggregates for dashboards over the whole event log.
 
-HyperLogLog++ distinct counts keep a few kilobytes of state per group
+HyperLogLog sketches keep a few kilobytes of state per group
 whatever the group's size, so a hot experiment costs no more memory than a
 cold one, and partial sketches merge map-side before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.functions.dates import calendar_day
@@ -15,24 +15,28 @@ from exposurekit.functions.json import json_extract
 from exposurekit.operators.exposure_metrics import has_session
 from exposurekit.operators.exposures import DEFAULTS, EXPERIMENT_KEY_PATH, filter_event_type
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps
-# estimates within 5% of the exact count with wide margin.
-DEFAULT_RSD = 0.01
+# Base-2 logarithm of the sketches' slots: errors stay well within 5%, and
+# small groups are counted almost exactly.
+SKETCH_BITS = 14
 
 
-def approx_distinct_users_per_variant(exposures: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def _distinct(column: str) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)), F.lit(0)).cast("double")
+
+
+def approx_distinct_users_per_variant(exposures: DataFrame) -> DataFrame:
     """Estimated distinct users per experiment and variant (NULL variant its own group)."""
     return exposures.groupBy("experiment_id", "variant_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
+        _distinct("user_id").alias("users_estimate")
     )
 
 
-def approx_distinct_sessions_per_day(exposures: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_sessions_per_day(exposures: DataFrame) -> DataFrame:
     """Estimated distinct real sessions per calendar day of exposure."""
     return (
         exposures.where(has_session())
         .groupBy(calendar_day("exposure_time").alias("day"))
-        .agg(F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate"))
+        .agg(_distinct("session_id").alias("sessions_estimate"))
     )
 
 

@@ -314,28 +314,30 @@ def ordered_variant_funnel(
     its latest event at or before the step after it.  The prefix is complete
     exactly when the chain's first time is at or after the first exposure
     (the latest choices leave the most room for the steps before them).
-    Each link is an equi-join of one step's events to one row per user, so
-    no user's events are paired with each other, and a very active user's
-    rows are split by adaptive skew handling rather than multiplied.
+    Each link joins events to one row per user by user and hour, so a very
+    active user's events are spread over tasks by hour; of the hours before
+    the bound's, only their latest times are needed, combined map-side.
     """
     timed = events.where(
         F.col("event_type").isin(*steps) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
 
     def times(i: int) -> DataFrame:
-        return timed.where(F.col("event_type") == F.lit(steps[i])).select("user_id", F.col("event_time").alias("t"))
+        step = timed.where(F.col("event_type") == F.lit(steps[i]))
+        return step.select("user_id", F.date_trunc("hour", "event_time").alias("hour"), F.col("event_time").alias("t"))
+
+    def latest_until(step: DataFrame, bound: DataFrame) -> DataFrame:
+        last = bound.withColumn("last_hour", F.date_trunc("hour", "bound"))
+        same = step.join(last.withColumnRenamed("last_hour", "hour"), ["user_id", "hour"]).where("t <= bound")
+        hours = step.groupBy("user_id", "hour").agg(F.max("t").alias("t"))
+        before = hours.join(last, "user_id").where("hour < last_hour")
+        return same.select("user_id", "hour", "t").union(before.select("user_id", "hour", "t"))
 
     starts = []
     for j in range(len(steps)):
         bound = times(j).groupBy("user_id").agg(F.max("t").alias("bound"))
         for i in range(j - 1, -1, -1):
-            bound = (
-                times(i)
-                .join(bound, "user_id")
-                .where(F.col("t") <= F.col("bound"))
-                .groupBy("user_id")
-                .agg(F.max("t").alias("bound"))
-            )
+            bound = latest_until(times(i), bound).groupBy("user_id").agg(F.max("t").alias("bound"))
         starts.append(bound.select("user_id", F.lit(j).alias("_step"), "bound"))
     chained = starts[0]
     for more in starts[1:]:

@@ -117,15 +117,19 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+class _Pairs(list):
+    """The members of a JSON object, told apart from a JSON array by type."""
+
+
 def _object_keys(text: str | None) -> list[dict] | None:
     """Distinct top-level keys of a strict JSON object, each with whether all its values are null."""
     if text is None:
         return None
     try:
-        pairs = json.loads(text, object_pairs_hook=lambda p: p, parse_constant=_reject_constant)
+        pairs = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(pairs, list):
+    if not isinstance(pairs, _Pairs):
         return None
     seen: dict[str, bool] = {}
     for key, value in pairs:

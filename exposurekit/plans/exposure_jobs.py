@@ -218,19 +218,20 @@ def payload_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def quarantine_bad_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarantine_bad_payloads(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Write readable exposure events and quarantined ones to two tables; return the quarantine table.
 
     The readable events are what the exposure job should read; the
     quarantine table holds each set-aside event row with its reason.
     """
     from exposurekit.plans.workspace import job_database
+    from exposurekit.sinks.materialize import replace_table
     from exposurekit.sources.tables import scan_table
 
     passing, quarantined = payloads.quarantine_bad_payloads(event_log(spark, source_dir), PARAMS.exposure_type)
-    db = job_database(spark, "payload_quarantine")
-    passing.write.saveAsTable(f"{db}.exposure_events")
-    quarantined.write.saveAsTable(f"{db}.quarantined_events")
+    db = database or job_database(spark, "payload_quarantine")
+    replace_table(passing, f"{db}.exposure_events")
+    replace_table(quarantined, f"{db}.quarantined_events")
     return scan_table(spark, f"{db}.quarantined_events")
 
 

@@ -11,31 +11,28 @@ named by the session; see ``exposurekit.plans.workspace``.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from exposurekit.operators.exposures import EXPOSURE_COLUMNS, ExposureParams, experiment_exposures
-from exposurekit.operators.runs import parse_run_logs, refresh_report_times
+from exposurekit.operators.exposures import EXPOSURE_COLUMNS, ExposureParams, experiment_exposures, exposure_pairs
 from exposurekit.plans.exposure_jobs import PARAMS
-from exposurekit.plans.tables import event_log, experiment_registry, timing_report
+from exposurekit.plans.run_records import finished
+from exposurekit.plans.tables import event_log, experiment_registry
 from exposurekit.plans.workspace import job_database, job_folder
 from exposurekit.sinks import incremental
 from exposurekit.sinks.materialize import (
     RunRecord,
     Sink,
-    arrow_file,
     cache_result,
     catalog_table,
     count_written,
-    fetch_arrow,
     materialize_many,
     overwrite_parquet,
     parquet_directory,
     replace_table,
-    single_file,
     timed_run,
     write_partitioned_by_day,
 )
@@ -46,9 +43,6 @@ from exposurekit.sources.tables import register_table, scan_table, sql_query
 # session's classpath.
 DEFAULT_TABLE_FORMAT = "delta"
 
-# Largest result the driver-side jobs accept into driver memory.
-DRIVER_MAX_ROWS = 20_000_000
-
 # The exposure query as parameterized SQL text.  Table names and every
 # constant are bound as named parameters, never spliced into the text.
 EXPOSURE_SQL = """
@@ -82,7 +76,7 @@ def exposures_to_parquet_directory(spark: SparkSession, source_dir: str, target:
     """Compute the exposures once, keep them, and replace a Parquet directory with them.
 
     The write is timed like any run and its record (name, status, seconds,
-    error) is kept on the returned DataFrame's ``exposurekit_run`` attribute.
+    error) is saved in the shared folder, also when it crashes.
     """
     target = target or f"{job_folder(spark, 'parquet_directory')}/exposures"
     df = exposures(spark, source_dir)
@@ -91,16 +85,16 @@ def exposures_to_parquet_directory(spark: SparkSession, source_dir: str, target:
         with cache_result(df) as kept:
             return overwrite_parquet(kept, target)
 
-    record = _raise_on_crash(timed_run("exposures_to_parquet_directory", job))
-    return _with_record(read_parquet(spark, target), record)
+    finished(spark, timed_run("exposures_to_parquet_directory", job))
+    return read_parquet(spark, target)
 
 
 def exposures_replace_table(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Create or replace a catalog table in the session's default format holding the exposures."""
     table = table or f"{job_database(spark, 'replace_table')}.exposures"
     df = exposures(spark, source_dir)
-    record = _raise_on_crash(timed_run("exposures_replace_table", lambda: replace_table(df, table)))
-    return _with_record(scan_table(spark, table), record)
+    finished(spark, timed_run("exposures_replace_table", lambda: replace_table(df, table)))
+    return scan_table(spark, table)
 
 
 def exposures_replace_table_with_format(
@@ -114,10 +108,9 @@ def exposures_replace_table_with_format(
     """
     table = table or f"{job_database(spark, 'replace_table_format')}.exposures"
     df = exposures(spark, source_dir)
-    record = _raise_on_crash(
-        timed_run("exposures_replace_table_with_format", lambda: replace_table(df, table, table_format))
+    finished(spark, timed_run("exposures_replace_table_with_format", lambda: replace_table(df, table, table_format))
     )
-    return _with_record(scan_table(spark, table), record)
+    return scan_table(spark, table)
 
 
 def exposures_replace_table_orc(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,42 +118,6 @@ def exposures_replace_table_orc(spark: SparkSession, source_dir: str) -> DataFra
     return exposures_replace_table_with_format(spark, source_dir, "orc")
 
 
-def exposures_download_to_file(
-    spark: SparkSession, source_dir: str, local_file: str | None = None, max_rows: int | None = DRIVER_MAX_ROWS
-) -> DataFrame:
-    """Fetch the whole result to the driver as Arrow and save it as one Parquet file on the driver's disk.
-
-    The file is read back through the driver as well (it is local to it),
-    with the query's own schema so that zone-less timestamps stay so.
-    """
-    import pyarrow.parquet as pq
-
-    local_file = local_file or f"{job_folder(spark, 'download')}.parquet"
-    df = exposures(spark, source_dir)
-    record = _raise_on_crash(
-        timed_run("exposures_download_to_file", lambda: arrow_file(local_file, max_rows)(df))
-    )
-    return _with_record(spark.createDataFrame(pq.read_table(local_file), schema=df.schema), record)
-
-
-def exposures_export_single_file(spark: SparkSession, source_dir: str, file: str | None = None) -> DataFrame:
-    """Write the exposures as exactly one Parquet file, by the cluster, and read it back."""
-    file = file or f"{job_folder(spark, 'single_file')}/exposures.parquet"
-    df = exposures(spark, source_dir)
-    record = _raise_on_crash(timed_run("exposures_export_single_file", lambda: single_file(file)(df)))
-    return _with_record(read_parquet(spark, file), record)
-
-
-def exposures_in_memory_arrow(spark: SparkSession, source_dir: str, max_rows: int | None = DRIVER_MAX_ROWS) -> DataFrame:
-    """The exposures as one Arrow table in the calling program, returned as a DataFrame over it.
-
-    Fails with ``ResultTooLarge`` when the result has more than ``max_rows``
-    rows; the schema passed back keeps zone-less timestamps zone-less.
-    """
-    df = exposures(spark, source_dir)
-    return spark.createDataFrame(fetch_arrow(df, max_rows), schema=df.schema)
-
-
 def exposures_written_count(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The number of rows one write of the exposures saved, counted during that write."""
     target = target or f"{job_folder(spark, 'written_count')}/exposures"
@@ -168,80 +125,27 @@ def exposures_written_count(spark: SparkSession, source_dir: str, target: str |
     return spark.createDataFrame([(rows,)], T.StructType([T.StructField("rows", T.LongType())]))
 
 
-def _sinks(
-    spark: SparkSession, schema: T.StructType, table_format: str = DEFAULT_TABLE_FORMAT
-) -> dict[str, tuple[Sink, Callable[[], DataFrame]]]:
-    """Named sinks, each with a reader of what it wrote; ``schema`` types the local file's rows."""
-    folder = job_folder(spark, "sinks")
-    db = job_database(spark, "sinks")
-    local = f"{job_folder(spark, 'arrow_file')}.parquet"
-
-    def read_local() -> DataFrame:
-        import pyarrow.parquet as pq
-
-        return spark.createDataFrame(pq.read_table(local), schema=schema)
-
+def _sinks(spark: SparkSession, table_format: str) -> dict[str, Sink]:
+    """Named sinks, all written by many tasks."""
+    folder, db = job_folder(spark, "sinks"), job_database(spark, "sinks")
     return {
-        "arrow_file": (arrow_file(local, DRIVER_MAX_ROWS), read_local),
-        "catalog_table": (catalog_table(f"{db}.exposures"), lambda: scan_table(spark, f"{db}.exposures")),
-        "format_table": (
-            catalog_table(f"{db}.exposures_fmt", table_format),
-            lambda: scan_table(spark, f"{db}.exposures_fmt"),
-        ),
-        "parquet_directory": (parquet_directory(f"{folder}/dir"), lambda: read_parquet(spark, f"{folder}/dir")),
-        "single_file": (single_file(f"{folder}/one.parquet"), lambda: read_parquet(spark, f"{folder}/one.parquet")),
+        "catalog_table": catalog_table(f"{db}.exposures"),
+        "format_table": catalog_table(f"{db}.exposures_fmt", table_format),
+        "parquet_directory": parquet_directory(f"{folder}/dir"),
     }
 
 
 def exposures_publish_many(
-    spark: SparkSession, source_dir: str, table_format: str = DEFAULT_TABLE_FORMAT, cache: bool = True
+    spark: SparkSession, source_dir: str, table_format: str = "orc", cache: bool = True
 ) -> DataFrame:
-    """Publish the exposures to a directory, two tables and a single file, in name order.
+    """Publish the exposures to a directory and two tables, in name order.
 
     Returns the manifest: one row per destination with status, rows,
     seconds and error.  A destination that fails (for example a table
     format missing from the session) is recorded and the rest still run.
     """
     df = exposures(spark, source_dir)
-    sinks = {name: pair[0] for name, pair in _sinks(spark, df.schema, table_format).items() if name != "arrow_file"}
-    return materialize_many(df, sinks, cache=cache)
-
-
-def _multiset_equal(a: DataFrame, b: DataFrame) -> bool:
-    """Equal column names and types, and equal rows counting repeats, by two anti-joins on row counts."""
-    if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
-        return False
-    cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    cb = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    # Null-safe comparison of every column and the count.
-    diff = ca.join(cb, [ca[c].eqNullSafe(cb[c]) for c in [*cols, "_n"]], "left_anti")
-    diff2 = cb.join(ca, [cb[c].eqNullSafe(ca[c]) for c in [*cols, "_n"]], "left_anti")
-    return diff.isEmpty() and diff2.isEmpty()
-
-
-def sink_outputs_agree(spark: SparkSession, source_dir: str, table_format: str = "orc") -> DataFrame:
-    """Publish through every sink, read each back and compare it with the query's rows."""
-    df = exposures(spark, source_dir)
-    schema = df.schema
-    out = []
-    with cache_result(df) as kept:
-        for name, (sink, reader) in sorted(_sinks(spark, schema, table_format).items()):
-            record = timed_run(name, lambda s=sink: s(kept))
-            if record.status != "OK":
-                out.append((name, "CRASH", None, None))
-                continue
-            back = reader()
-            out.append((name, "OK", back.count(), _multiset_equal(kept, back)))
-    result_schema = T.StructType(
-        [
-            T.StructField("sink", T.StringType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("agrees", T.BooleanType()),
-        ]
-    )
-    return spark.createDataFrame(out, result_schema)
+    return materialize_many(df, _sinks(spark, table_format), cache=cache)
 
 
 def materialization_speed_comparison(spark: SparkSession, source_dir: str, repeats: int = 3) -> DataFrame:
@@ -254,7 +158,7 @@ def materialization_speed_comparison(spark: SparkSession, source_dir: str, repea
     runs: list[RunRecord] = []
     for attempt in range(repeats + 1):
         df = exposures(spark, source_dir)
-        manifest = materialize_many(df, {n: p[0] for n, p in _sinks(spark, df.schema, "orc").items()}, cache=False).collect()
+        manifest = materialize_many(df, _sinks(spark, "orc"), cache=False).collect()
         if attempt > 0:
             runs.extend(RunRecord(r.name, r.status, r.seconds, r.rows, r.error) for r in manifest)
     schema = T.StructType(
@@ -275,114 +179,51 @@ def materialization_speed_comparison(spark: SparkSession, source_dir: str, repea
     )
 
 
-def _suite_paths(spark: SparkSession, source_dir: str, table_format: str) -> dict[str, Callable[[], int]]:
-    """The six publishing paths, each computing the exposures afresh when run."""
-    folder = job_folder(spark, "suite")
-    db = job_database(spark, "suite")
-
-    def fresh() -> DataFrame:
-        return exposures(spark, source_dir)
-
-    def parquet_with_reuse() -> int:
-        with cache_result(fresh()) as kept:
-            return overwrite_parquet(kept, f"{folder}/parquet")
-
-    return {
-        "download_to_file": lambda: arrow_file(f"{job_folder(spark, 'suite_download')}.parquet", DRIVER_MAX_ROWS)(
-            fresh()
-        ),
-        "export_single_file": lambda: single_file(f"{folder}/single.parquet")(fresh()),
-        "parquet_directory": parquet_with_reuse,
-        "replace_table": lambda: replace_table(fresh(), f"{db}.exposures"),
-        "replace_table_sql": lambda: _replace_table_by_sql(spark, source_dir, f"{db}.exposures_sql"),
-        "replace_table_with_format": lambda: replace_table(fresh(), f"{db}.exposures_fmt", table_format),
-    }
-
-
-def _replace_table_by_sql(spark: SparkSession, source_dir: str, table: str) -> int:
-    """The table replacement driven from SQL text rather than the DataFrame API."""
-    return replace_table(sql_text_exposures(spark, source_dir), table)
-
-
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("log_path", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("modified_at", T.TimestampNTZType()),
-    ]
-)
-
-
-def benchmark_suite_run(spark: SparkSession, source_dir: str, table_format: str = DEFAULT_TABLE_FORMAT) -> DataFrame:
-    """Run every publishing path in name order, record each, and refresh the timing report.
-
-    Each path's record is the text a result file would hold; the records
-    are parsed exactly as result files are and refresh ``timing_report``,
-    which is written to the job folder.  Returns one row per path.
-    """
-    paths = _suite_paths(spark, source_dir, table_format)
-    records = [timed_run(name, paths[name]) for name in sorted(paths)]
-    now = dt.datetime.now().replace(microsecond=0)
-    folder = job_folder(spark, "suite_records")
-    files = spark.createDataFrame([(f"{folder}/{r.name}.txt", r.text(), now) for r in records], RECORD_SCHEMA)
-    refreshed = refresh_report_times(timing_report(spark, source_dir), parse_run_logs(files))
-    refreshed.drop("changed").write.parquet(f"{folder}/report")
-    schema = T.StructType(
-        [
-            T.StructField("name", T.StringType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("seconds", T.DoubleType()),
-        ]
-    )
-    return spark.createDataFrame([(r.name, r.status, r.rows, float(r.seconds)) for r in records], schema)
-
-
 def exposures_partitioned_by_day(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the exposures into one partition per exposure day and read the folder back."""
     target = target or f"{job_folder(spark, 'by_day')}/exposures"
-    write_partitioned_by_day(exposures(spark, source_dir), target)
-    return read_parquet(spark, target).select(*EXPOSURE_COLUMNS, F.col("exposure_date").cast("date"))
+    df = exposures(spark, source_dir)
+    write_partitioned_by_day(df, target)
+    schema = df.withColumn("exposure_date", F.to_date("exposure_time")).schema
+    return spark.read.schema(schema).parquet(target)
 
 
-def exposures_incremental_append(spark: SparkSession, source_dir: str, runs: int = 3) -> DataFrame:
+def exposures_incremental_append(
+    spark: SparkSession, source_dir: str, runs: int = 3, folder: str | None = None
+) -> DataFrame:
     """Append the exposures of newly ingested events over ``runs`` runs that together cover the log.
 
-    Run bounds split the ingestion span evenly; the last is its maximum.
-    Each run reads the mark the previous run saved, so the runs together
-    process every event row once.
+    ``folder`` holds the table and the marks of completed runs: calling the job on the same folder
+    again reads only events ingested since.  Run bounds split the new ingestion span evenly.
     """
-    folder = job_folder(spark, "incremental")
-    events = event_log(spark, source_dir)
+    folder = folder or job_folder(spark, "incremental")
+    target, marks = f"{folder}/target", f"{folder}/marks"
+    events, registry = event_log(spark, source_dir), experiment_registry(spark, source_dir)
+    mark = incremental.last_mark(spark, marks)
     lo, hi = events.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-    registry = experiment_registry(spark, source_dir)
+    lo = lo if mark is None else mark
 
     def build(batch: DataFrame) -> DataFrame:
         return experiment_exposures(batch, registry, PARAMS)
 
-    if hi is not None:
+    if hi is not None and (mark is None or hi > mark):
         step = (hi - lo) / runs
-        bounds = [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
-        for bound in bounds:
-            incremental.append_since_mark(events, build, f"{folder}/target", f"{folder}/marks", bound)
-    return incremental.read_appended(spark, f"{folder}/target").select(*EXPOSURE_COLUMNS)
+        for bound in [lo + step * (i + 1) for i in range(runs - 1)] + [hi]:
+            incremental.append_since_mark(events, build, target, marks, bound)
+    elif mark is None:
+        return build(events)
+    return incremental.read_appended(spark, target).select(*EXPOSURE_COLUMNS)
 
 
-def exposures_upsert_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge each ingestion day's exposures into a table keyed by (event_id, experiment_id)."""
-    from exposurekit.operators.exposures import exposure_pairs
-
-    folder = job_folder(spark, "upsert")
-    events = event_log(spark, source_dir).withColumn(
-        "_batch", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd")
-    )
+def exposures_upsert_by_event(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the exposures into a table keyed by (event_id, experiment_id), the latest ingested copy winning."""
+    target = target or f"{job_folder(spark, 'upsert')}/target"
+    events = event_log(spark, source_dir)
     pairs = exposure_pairs(
-        events, experiment_registry(spark, source_dir), PARAMS, event_columns=["event_id", "_batch"]
-    )
-    keys = ["event_id", "experiment_id"]
-    incremental.merge_batches(pairs, f"{folder}/target", keys, "_batch")
-    merged = incremental.read_merged(spark, f"{folder}/target", keys)
-    return merged.select("event_id", *EXPOSURE_COLUMNS)
+        events, experiment_registry(spark, source_dir), PARAMS, event_columns=["event_id", "ingested_at"]
+    ).withColumn("exposure_date", F.to_date("exposure_time"))
+    incremental.merge_by_day(pairs, target, ["event_id", "experiment_id"], "exposure_date", "ingested_at")
+    return spark.read.schema(pairs.schema).parquet(target).select("event_id", *EXPOSURE_COLUMNS)
 
 
 def scan_registry_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,14 +257,3 @@ def sql_text_exposures(
         "lookback_days": int(params.lookback_days),
     }
     return sql_query(spark, EXPOSURE_SQL, args)
-
-
-def _raise_on_crash(record: RunRecord) -> RunRecord:
-    if record.status != "OK":
-        raise RuntimeError(f"{record.name} failed after {record.seconds:.1f}s\n\n{record.error}")
-    return record
-
-
-def _with_record(df: DataFrame, record: RunRecord) -> DataFrame:
-    df.exposurekit_run = record
-    return df

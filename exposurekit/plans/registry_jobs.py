@@ -10,27 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from exposurekit.operators import registry as reg
+from exposurekit.plans.run_records import finished
 from exposurekit.plans.tables import event_log, experiment_registry, registry_changes
 from exposurekit.plans.workspace import job_database
-from exposurekit.sinks.materialize import replace_table
+from exposurekit.sinks.materialize import replace_table, timed_run
 from exposurekit.sources.event_log import check_schema, split_valid
 from exposurekit.sources.tables import scan_table
 
 
-def _publish(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
-    table = f"{job_database(spark, job)}.{name}"
+def _publish(spark: SparkSession, df: DataFrame, table: str | None, job: str, name: str) -> DataFrame:
+    table = table or f"{job_database(spark, job)}.{name}"
     replace_table(df, table)
     return scan_table(spark, table)
 
 
-def registry_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def registry_apply_changes(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """The registry with its change feed merged in, written as a table and read back.
 
     Replacing the table with the merge of the same registry and feed gives
     the same rows, so the job can be rerun safely.
     """
     merged = reg.apply_changes(experiment_registry(spark, source_dir), registry_changes(spark, source_dir))
-    return _publish(spark, merged, "registry_merge", "experiment_registry")
+    return _publish(spark, merged, table, "registry_merge", "experiment_registry")
 
 
 def registry_snapshot_as_of(spark: SparkSession, source_dir: str, at: str = "2025-04-05 00:00:00") -> DataFrame:
@@ -38,10 +39,10 @@ def registry_snapshot_as_of(spark: SparkSession, source_dir: str, at: str = "202
     return reg.snapshot_as_of(experiment_registry(spark, source_dir), registry_changes(spark, source_dir), at)
 
 
-def registry_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def registry_history(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Every version of every experiment with its validity interval, written as a table and read back."""
     history = reg.registry_history(experiment_registry(spark, source_dir), registry_changes(spark, source_dir))
-    return _publish(spark, history, "registry_history", "experiment_history")
+    return _publish(spark, history, table, "registry_history", "experiment_history")
 
 
 def registry_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,27 +55,28 @@ def registry_validation(spark: SparkSession, source_dir: str, as_of: str = "2025
     return reg.validate_registry(experiment_registry(spark, source_dir), as_of)
 
 
-def validate_event_log(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, int, int]:
+def validate_event_log(
+    spark: SparkSession, source_dir: str, database: str | None = None
+) -> tuple[DataFrame, DataFrame, int, int]:
     """Check the event log's schema, then write accepted and rejected rows as two tables.
 
-    Returns the accepted table, the quarantine table and their row counts.
+    Returns the accepted table, the quarantine table and their row counts,
+    which the run records keep too.
     The schema check reads no rows; both tables come from one pass each
     over the same scan.
     """
-    from exposurekit.sinks.materialize import count_written
-
     checked = check_schema(event_log(spark, source_dir))
     accepted, rejected = split_valid(checked)
-    db = job_database(spark, "event_log_validation")
-    n_ok = count_written(accepted, lambda d: d.write.saveAsTable(f"{db}.events_accepted"))
-    n_bad = count_written(
-        rejected.select("event_id", "ingested_at", "reason"),
-        lambda d: d.write.saveAsTable(f"{db}.events_rejected"),
+    db = database or job_database(spark, "event_log_validation")
+    parts = {"events_accepted": accepted, "events_rejected": rejected.select("event_id", "ingested_at", "reason")}
+    n_ok, n_bad = (
+        finished(spark, timed_run(name, lambda n=name, d=df: replace_table(d, f"{db}.{n}"))).rows
+        for name, df in parts.items()
     )
     return scan_table(spark, f"{db}.events_accepted"), scan_table(spark, f"{db}.events_rejected"), n_ok, n_bad
 
 
-def event_log_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def event_log_validation(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """The quarantined event-log rows, one per rejected row, with the first missing field."""
-    _, rejected, _, _ = validate_event_log(spark, source_dir)
+    _, rejected, _, _ = validate_event_log(spark, source_dir, database)
     return rejected

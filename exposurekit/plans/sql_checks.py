@@ -352,10 +352,6 @@ EXPOSURES_PARTITIONED_BY_DAY_SQL = f"WITH {_PAIRS}\nSELECT {_SEVEN}, CAST(exposu
 
 EXPOSURES_WRITTEN_COUNT_SQL = f"WITH {_PAIRS}\nSELECT count(*) AS rows FROM x"
 
-SINK_OUTPUTS_AGREE_SQL = f"""WITH {_PAIRS}
-SELECT sink, 'OK' AS status, (SELECT count(*) FROM x) AS rows, true AS agrees
-FROM (VALUES ('arrow_file'), ('catalog_table'), ('format_table'), ('parquet_directory'), ('single_file')) t(sink)"""
-
 # Result files parsed into runs; ``files`` keeps every file, ``runs`` those with a duration.
 _RUNS = r"""files AS (
   SELECT log_path,

@@ -27,13 +27,14 @@ def _event_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.read_event_stream(spark, dataset_path(source_dir, "event_log"), schema, FILES_PER_TRIGGER)
 
 
-def exposures_streaming(spark: SparkSession, source_dir: str, restarts: int = 1) -> DataFrame:
+def exposures_streaming(spark: SparkSession, source_dir: str, restarts: int = 1, folder: str | None = None) -> DataFrame:
     """Stream exposures into an append-only Parquet folder, restart, and read the folder back.
 
     The query is started ``1 + restarts`` times on one checkpoint; each
-    start processes only what earlier starts did not commit.
+    start processes only what earlier starts did not commit, and so does a
+    later call on the same ``folder``.
     """
-    folder = job_folder(spark, "exposure_stream")
+    folder = folder or job_folder(spark, "exposure_stream")
     registry = experiment_registry(spark, source_dir)
     for _ in range(1 + restarts):
         query = st.start_exposure_stream(
@@ -43,12 +44,12 @@ def exposures_streaming(spark: SparkSession, source_dir: str, restarts: int = 1)
     return spark.read.parquet(f"{folder}/out")
 
 
-def streaming_daily_exposures(spark: SparkSession, source_dir: str, restarts: int = 1) -> DataFrame:
+def streaming_daily_exposures(spark: SparkSession, source_dir: str, restarts: int = 1, folder: str | None = None) -> DataFrame:
     """Daily exposure counts kept by a watermarked streaming aggregation, restarted once, read back."""
-    folder = job_folder(spark, "daily_stream")
+    folder = folder or job_folder(spark, "daily_stream")
     registry = experiment_registry(spark, source_dir)
     for _ in range(1 + restarts):
         exposures = st.exposure_stream(_event_stream(spark, source_dir), registry, PARAMS)
         query = st.start_daily_counts(exposures, f"{folder}/out", f"{folder}/checkpoint")
         query.awaitTermination()
-    return st.read_daily_counts(spark, f"{folder}/out")
+    return st.read_daily_counts(spark, f"{folder}/out", st.daily_exposure_counts(exposures).schema)

@@ -1,9 +1,8 @@
 """Tables kept up to date run after run: resumable appends and keyed upserts.
 
-Neither needs a transactional table format.  Each run writes its own
-partition with dynamic partition overwrite, which Spark commits as a whole,
-so a run that is stopped and started again replaces only its own unfinished
-partition.  That makes both writers idempotent per run.
+Neither needs a transactional table format.  An append replaces the partition
+of its own run, an upsert the days that it touches, so a run that is stopped
+and started again gives the same table.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from exposurekit.sinks.files import exists
 from exposurekit.sinks.materialize import count_written
 
 RUN_COLUMN = "resumed_from"
-BATCH_COLUMN = "merge_batch"
 FIRST_RUN = "start"
 
 
@@ -49,8 +47,8 @@ def append_since_mark(
     The new rows land in a partition named after the mark the run started
     from; the new mark is saved only after that write commits.  A run that
     stops before saving its mark is simply run again: it starts from the
-    same mark and replaces its own partition, so no event is lost or
-    counted twice.  Returns the rows appended.
+    same mark and replaces its own partition, even by no rows, so no event
+    is lost or counted twice.  Returns the rows appended.
     """
     spark = events.sparkSession
     mark = last_mark(spark, marks_path)
@@ -60,11 +58,8 @@ def append_since_mark(
     new_rows = build(events.where(window))
     token = FIRST_RUN if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
     rows = count_written(
-        new_rows.withColumn(RUN_COLUMN, F.lit(token)),
-        lambda d: d.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN)
-        .parquet(target),
+        new_rows,
+        lambda d: d.write.mode("overwrite").parquet(f"{target}/{RUN_COLUMN}={token}"),
     )
     save_mark(spark, marks_path, upper_bound)
     return rows
@@ -80,34 +75,26 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop(RUN_COLUMN)
 
 
-def merge_batches(batches: DataFrame, target: str, keys: list[str], batch_col: str) -> int:
-    """Merge keyed batches into ``target``; each distinct ``batch_col`` value is one batch.
+def merge_by_day(batch: DataFrame, target: str, keys: list[str], day_col: str, order_col: str) -> int:
+    """Merge ``batch`` into the table at ``target``: one row per key, the one with the largest ``order_col``.
 
-    Within a batch, rows sharing a key are copies and are kept once.  Every
-    batch goes to its own partition, so merging a batch again replaces it
-    with the same rows and changes nothing.  The table's current rows are
-    resolved when read (``read_merged``): for each key, the values of the
-    latest batch.
+    The table is partitioned by ``day_col``, which all copies of a key must
+    share, so only the days in the batch are read and written again.  Merging
+    a batch again changes nothing.  Returns the rows of the rewritten days.
     """
-    deduplicated = batches.dropDuplicates([*keys, batch_col]).withColumnRenamed(batch_col, BATCH_COLUMN)
+    spark = batch.sparkSession
+    merged = batch
+    if exists(spark, target):
+        days = batch.select(day_col).distinct()
+        stored = spark.read.schema(batch.schema).parquet(target).join(days, day_col, "left_semi")
+        merged = batch.unionByName(stored)
+    values = [c for c in batch.columns if c not in (*keys, day_col, order_col)]
+    latest = merged.groupBy(*keys, day_col).agg(F.max(F.struct(order_col, *values)).alias("_v"))
+    rows = latest.select(*keys, day_col, "_v.*").select(batch.columns)
     return count_written(
-        deduplicated,
+        rows.hint("rebalance", day_col),
         lambda d: d.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(day_col)
         .parquet(target),
     )
-
-
-def read_merged(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The merged table: one row per key, carrying the values of the key's latest batch.
-
-    Batch values compare as text, so day stamps ``YYYY-MM-DD`` order by day.
-    """
-    stored = spark.read.parquet(target)
-    stored = stored.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
-    values = [c for c in stored.columns if c not in keys and c != BATCH_COLUMN]
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -190,7 +190,7 @@ def export_single_parquet(df: DataFrame, file: str) -> int:
     spark = df.sparkSession
     staged = sibling(file, "staging")
     try:
-        rows = count_written(df, lambda d: d.repartition(1).write.mode("errorifexists").parquet(staged))
+        rows = count_written(df.repartition(1), lambda d: d.write.mode("errorifexists").parquet(staged))
         swap_into_place(spark, single_data_file(spark, staged), file)
     finally:
         remove_own(spark, staged)
@@ -208,7 +208,7 @@ def write_partitioned_by_day(
     """
     dated = df.withColumn(day_col, F.to_date(F.col(time_col)))
     return count_written(
-        dated,
+        dated.hint("rebalance", day_col),
         lambda d: d.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)

@@ -129,9 +129,12 @@ def start_daily_counts(
     return writer.start()
 
 
-def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count written for every (experiment, day)."""
-    stored = spark.read.parquet(output)
+def read_daily_counts(spark: SparkSession, output: str, counts: T.StructType | None = None) -> DataFrame:
+    """The latest count written for every (experiment, day); ``counts`` types a table that may have no rows yet."""
+    reader = spark.read
+    if counts is not None:
+        reader = reader.schema(T.StructType([*counts.fields, T.StructField(DAY_BATCH_COLUMN, T.LongType())]))
+    stored = reader.parquet(output)
     latest = stored.groupBy("experiment_id", "day").agg(
         F.max_by("exposures", DAY_BATCH_COLUMN).alias("exposures")
     )

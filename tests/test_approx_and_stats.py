@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exposurekit.operators import approx
+from exposurekit.operators.payloads import payload_key_inventory
 from exposurekit.operators.exposure_metrics import has_session
 from exposurekit.operators.exposures import ExposureParams, experiment_exposures
 from exposurekit.operators.stats import _chi_square_sf
@@ -64,3 +65,20 @@ def test_frequent_keys_have_at_least_the_share(spark, data_dir):
 )
 def test_chi_square_tail(x, dof, expected):
     assert _chi_square_sf(x, dof) == pytest.approx(expected, rel=1e-9)
+
+
+def test_small_groups_are_estimated_within_five_percent(spark):
+    # Made-up exposures: 5,000 variants with 15 users each, every user twice.
+    rows = spark.range(150_000).selectExpr(
+        "cast(id % 5000 as string) AS experiment_id", "'a' AS variant_id", "cast(id % 75000 as string) AS user_id"
+    )
+    off = approx.approx_distinct_users_per_variant(rows).where("abs(users_estimate - 15) > 0.75")
+    assert off.count() == 0
+
+
+def test_payload_keys_skip_arrays_and_count_repeated_keys_once(spark):
+    # Made-up payloads: arrays, scalars and broken texts are no objects.
+    texts = ['{"a": null, "b": 1}', '{"a": 2, "a": null}', '[1]', '[]', '["a", 2]', '3', "{'a': 1}", "{", None]
+    events = spark.createDataFrame([("x", t) for t in texts], "event_type string, event_properties string")
+    got = {(r.json_key, r.events, r.null_values) for r in payload_key_inventory(events).collect()}
+    assert got == {("a", 2, 1), ("b", 1, 0)}

@@ -8,9 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from exposurekit.operators.exposures import ExposureParams, deduplicated_exposures, experiment_exposures
+from exposurekit.operators.exposures import ExposureParams, experiment_exposures
+from exposurekit.plans import publishing, streaming_jobs
+from exposurekit.plans.run_records import finished, run_records
 from exposurekit.plans.tables import event_log, experiment_registry
 from exposurekit.sinks import incremental
+from exposurekit.sinks.materialize import timed_run
 from exposurekit.streaming import exposures as st
 from tests.multiset import rows_of
 
@@ -48,20 +51,70 @@ def test_append_resumes_after_a_stopped_run(spark, inputs, scratch, monkeypatch)
     assert got == rows_of(experiment_exposures(events, registry, PARAMS).collect())
 
 
-def test_merging_a_batch_twice_changes_nothing(spark, inputs, scratch):
-    from exposurekit.operators.exposures import exposure_pairs
+def test_restart_with_a_nearer_bound_repeats_nothing(spark, scratch, monkeypatch):
+    # Made-up events: the stopped run had written row 2, which the next bound leaves out.
+    days = [(i, dt.datetime(2025, 1, i)) for i in (1, 2)]
+    events = spark.createDataFrame(days, "id int, ingested_at timestamp_ntz")
+    target, marks = f"{scratch}/t", f"{scratch}/marks"
 
-    events, registry = inputs
-    batched = events.withColumn("_batch", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"))
-    pairs = exposure_pairs(batched, registry, PARAMS, event_columns=["event_id", "_batch"])
-    keys = ["event_id", "experiment_id"]
-    incremental.merge_batches(pairs, f"{scratch}/m", keys, "_batch")
-    first = rows_of(incremental.read_merged(spark, f"{scratch}/m", keys).collect())
-    incremental.merge_batches(pairs, f"{scratch}/m", keys, "_batch")
-    merged = incremental.read_merged(spark, f"{scratch}/m", keys)
-    assert rows_of(merged.collect()) == first
-    expected = deduplicated_exposures(events, registry, PARAMS)
-    assert rows_of(merged.select(*expected.columns).collect()) == rows_of(expected.collect())
+    def append(bound):
+        incremental.append_since_mark(events, lambda batch: batch.select("id"), target, marks, bound)
+
+    append(dt.datetime(2025, 1, 1))
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "save_mark", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            append(dt.datetime(2025, 1, 3))
+    append(dt.datetime(2025, 1, 1, 12))
+    append(dt.datetime(2025, 1, 3))
+    assert sorted(r.id for r in incremental.read_appended(spark, target).collect()) == [1, 2]
+
+
+def test_merge_rewrites_only_touched_days_and_keeps_one_row_per_key(spark, scratch):
+    # Made-up rows: key 1 is delivered again later, key 2 lies on another day.
+    schema = "key int, day date, ingested int, value string"
+    one, two = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+
+    def merge(rows):
+        incremental.merge_by_day(spark.createDataFrame(rows, schema), f"{scratch}/m", ["key"], "day", "ingested")
+
+    merge([(1, one, 1, "old"), (1, one, 1, "old"), (2, two, 1, "b"), (3, one, 1, "c")])
+    untouched = sorted(os.listdir(f"{scratch}/m/day=2025-01-02"))
+    for _ in range(2):
+        merge([(1, one, 5, "new")])
+    stored = spark.read.schema(schema).parquet(f"{scratch}/m")
+    assert sorted((r.key, r.value) for r in stored.collect()) == [(1, "new"), (2, "b"), (3, "c")]
+    assert sorted(os.listdir(f"{scratch}/m/day=2025-01-02")) == untouched
+
+
+def test_jobs_resume_on_a_named_target(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    first = publishing.exposures_incremental_append(spark, source, folder=f"{scratch}/append").count()
+    files = sum(len(f) for _, _, f in os.walk(f"{scratch}/append"))
+    assert publishing.exposures_incremental_append(spark, source, folder=f"{scratch}/append").count() == first
+    assert sum(len(f) for _, _, f in os.walk(f"{scratch}/append")) == files
+
+
+def test_jobs_without_exposures_return_no_rows(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{source}/event_log.parquet").where("false").write.parquet(f"{scratch}/event_log.parquet")
+    spark.read.parquet(f"{source}/experiment_registry.parquet").write.parquet(f"{scratch}/experiment_registry.parquet")
+    for job in (
+        publishing.exposures_partitioned_by_day,
+        publishing.exposures_incremental_append,
+        publishing.exposures_upsert_by_event,
+        streaming_jobs.streaming_daily_exposures,
+    ):
+        assert job(spark, scratch).schema == job(spark, source).schema
+        assert job(spark, scratch).count() == 0
+
+
+def test_crashed_runs_leave_a_record(spark):
+    record = timed_run("made-up run", lambda: 1 / 0)
+    with pytest.raises(RuntimeError):
+        finished(spark, record)
+    saved = run_records(spark).where("name = 'made-up run'").first()
+    assert saved.status == "CRASH" and "ZeroDivisionError" in saved.error
 
 
 def _land(df, folder, name):

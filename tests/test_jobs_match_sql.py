@@ -56,11 +56,7 @@ CASES = {
     "exposures_to_parquet_directory": (pub.exposures_to_parquet_directory, sq.EXPERIMENT_EXPOSURES_SQL),
     "exposures_replace_table": (pub.exposures_replace_table, sq.EXPERIMENT_EXPOSURES_SQL),
     "exposures_replace_table_orc": (pub.exposures_replace_table_orc, sq.EXPERIMENT_EXPOSURES_SQL),
-    "exposures_download_to_file": (pub.exposures_download_to_file, sq.EXPERIMENT_EXPOSURES_SQL),
-    "exposures_export_single_file": (pub.exposures_export_single_file, sq.EXPERIMENT_EXPOSURES_SQL),
-    "exposures_in_memory_arrow": (pub.exposures_in_memory_arrow, sq.EXPERIMENT_EXPOSURES_SQL),
     "exposures_written_count": (pub.exposures_written_count, sq.EXPOSURES_WRITTEN_COUNT_SQL),
-    "sink_outputs_agree": (pub.sink_outputs_agree, sq.SINK_OUTPUTS_AGREE_SQL),
     "exposures_partitioned_by_day": (pub.exposures_partitioned_by_day, sq.EXPOSURES_PARTITIONED_BY_DAY_SQL),
     "exposures_incremental_append": (pub.exposures_incremental_append, sq.EXPERIMENT_EXPOSURES_SQL),
     "exposures_upsert_by_event": (pub.exposures_upsert_by_event, sq.DEDUPLICATED_EXPOSURES_SQL),

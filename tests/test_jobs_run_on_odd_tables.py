@@ -17,7 +17,6 @@ JOBS = {
     "payload_key_inventory": (ej.payload_key_inventory, "event_type json_key events null_values"),
     "approx_run_time_quantiles": (rp.approx_run_time_quantiles, "kind runs p50 p90 p99"),
     "exposures_publish_many": (pub.exposures_publish_many, "name status rows seconds error"),
-    "benchmark_suite_run": (pub.benchmark_suite_run, "name status rows seconds"),
 }
 
 
@@ -35,7 +34,7 @@ def test_p_values_are_probabilities(spark, data_dir):
 
 
 def test_publish_many_records_the_missing_format_and_writes_the_rest(spark, data_dir):
-    rows = {r.name: r for r in pub.exposures_publish_many(spark, os.path.join(data_dir, "odd")).collect()}
+    rows = {r.name: r for r in pub.exposures_publish_many(spark, os.path.join(data_dir, "odd"), "delta").collect()}
     assert rows["format_table"].status == "CRASH" and "delta" in rows["format_table"].error
-    assert {rows[n].status for n in ("catalog_table", "parquet_directory", "single_file")} == {"OK"}
-    assert len({rows[n].rows for n in ("catalog_table", "parquet_directory", "single_file")}) == 1
+    assert {rows[n].status for n in ("catalog_table", "parquet_directory")} == {"OK"}
+    assert len({rows[n].rows for n in ("catalog_table", "parquet_directory")}) == 1
