@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from exposurekit.functions.dates import DateLike, literal_like, lookback_cutoff
 from exposurekit.functions.json import json_extract
-from exposurekit.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, join_dimension
+from exposurekit.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, join_dimension
 
 EXPOSURE_COLUMNS = (
     "experiment_id",
@@ -116,7 +116,7 @@ def join_on_json_key(
     right_key: str,
     *,
     strategy: str = "auto",
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Inner join of ``left`` rows to ``right`` rows whose ``right_key`` equals the JSON value at ``path``.
 
@@ -126,7 +126,7 @@ def join_on_json_key(
     keyed = left.withColumn("_json_key", json_extract(json_col, path))
     right_k = right.withColumn("_right_key", F.col(right_key).cast("string"))
     joined = join_dimension(
-        keyed, right_k, "_json_key", "_right_key", strategy=strategy, broadcast_max_rows=broadcast_max_rows
+        keyed, right_k, "_json_key", "_right_key", strategy=strategy, broadcast_max_bytes=broadcast_max_bytes
     )
     return joined.drop("_right_key")
 
@@ -157,7 +157,7 @@ def exposure_pairs(
     registry_columns: Sequence[str] = (),
     filtered: bool = True,
     strategy: str = "auto",
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """The seven exposure columns, followed by extra event and registry columns.
 
@@ -185,7 +185,7 @@ def exposure_pairs(
         *registry_columns,
     )
     joined = join_dimension(
-        ev, reg, "_json_key", "_right_key", strategy=strategy, broadcast_max_rows=broadcast_max_rows
+        ev, reg, "_json_key", "_right_key", strategy=strategy, broadcast_max_bytes=broadcast_max_bytes
     )
     return joined.select(*EXPOSURE_COLUMNS, *event_columns, *registry_columns)
 
@@ -196,10 +196,10 @@ def experiment_exposures(
     params: ExposureParams = DEFAULTS,
     *,
     strategy: str = "auto",
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """The exposure table: one row per qualifying event and matching live experiment."""
-    return exposure_pairs(events, experiments, params, strategy=strategy, broadcast_max_rows=broadcast_max_rows)
+    return exposure_pairs(events, experiments, params, strategy=strategy, broadcast_max_bytes=broadcast_max_bytes)
 
 
 def exposures_unfiltered(events: DataFrame, experiments: DataFrame, *, strategy: str = "auto") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from exposurekit.operators import approx
 from exposurekit.operators.payloads import payload_key_inventory
-from exposurekit.operators.exposure_metrics import has_session
+from exposurekit.operators.exposure_metrics import has_session, sample_ratio_check
 from exposurekit.operators.exposures import ExposureParams, experiment_exposures
 from exposurekit.operators.stats import _chi_square_sf
 from exposurekit.plans.tables import event_log, experiment_registry
@@ -67,6 +67,24 @@ def test_chi_square_tail(x, dof, expected):
     assert _chi_square_sf(x, dof) == pytest.approx(expected, rel=1e-9)
 
 
+def test_sample_ratio_counts_declared_variants_only(spark):
+    # Made-up users: 30 to 10 over a and b; c is declared but never seen in the second experiment.
+    seen = [("e1", "a")] * 30 + [("e1", "b")] * 10 + [("e1", "other")] * 5 + [("e1", None)]
+    seen += [("e2", "a")] * 6 + [("e2", "b")] * 6 + [("one variant", "a")]
+    first = spark.createDataFrame(seen, "experiment_id string, first_variant string")
+    declared = [("e1", ["a", "b", "a"]), ("e2", ["a", "b", "c"]), ("one variant", ["a", "a"]), ("unseen", ["a", "b"])]
+    experiments = spark.createDataFrame(declared, "id string, variants array<string>")
+    got = {r.experiment_id: r for r in sample_ratio_check(first, experiments).collect()}
+    assert got.keys() == {"e1", "e2"}
+    for name, k, users, chi, p, share in [
+        ("e1", 2, 40, 10.0, math.erfc(math.sqrt(5.0)), 0.75),
+        ("e2", 3, 12, 6.0, math.exp(-3.0), 0.5),
+    ]:
+        r = got[name]
+        assert (r.k, r.users) == (k, users)
+        assert (r.chi_square, r.p_value, r.max_share) == pytest.approx((chi, p, share), rel=1e-9)
+
+
 def test_small_groups_are_estimated_within_five_percent(spark):
     # Made-up exposures: 5,000 variants with 15 users each, every user twice.
     rows = spark.range(150_000).selectExpr(

@@ -170,9 +170,23 @@ def test_shuffle_join_spreads_one_hot_key_over_many_tasks(spark):
     assert max(r["count"] for r in sizes) < 20000 / 2
 
 
-def test_broadcast_check_reads_at_most_the_bound(spark):
-    assert fits_broadcast(spark.range(10), 10)
-    assert not fits_broadcast(spark.range(11), 10)
+def test_broadcast_check_goes_by_bytes(spark):
+    assert fits_broadcast(spark.range(1000), 8000)
+    assert not fits_broadcast(spark.range(1001), 8000)
+
+
+def test_building_the_exposure_query_starts_no_job(spark, data_dir):
+    events, registry = (
+        spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("event_log", "experiment_registry")
+    )
+    spark.sparkContext.setJobGroup("building exposures", "")
+    try:
+        built = experiment_exposures(events, registry)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building exposures")
+        assert built.count() > 0
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("building exposures")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_as_of_today_records_its_run_date(spark, data_dir):
