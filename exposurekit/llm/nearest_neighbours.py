@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by largest inner product, over balanced posting lists.
 
 Vectors are dealt to lists around centroids; those near a border go to several. The centroids are few enough to
-hold in memory and are searched over a neighbour graph. A query reads the lists whose centroid is not much
-farther than its nearest one.
+hold in memory and are searched over a neighbour graph. A query reads the lists with the nearest centroids, as many
+as it takes for a sample of queries to find nearly all that a full search finds.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ LIST_ROWS = 500
 MAX_LISTS = 2048
 COPIES = 4
 BORDER = 1.05
-READ = 1.2
+#: Lists that the search over the graph follows at once, and the fewest that a query reads.
 WIDTH = 48
+#: The share of their true neighbours that the sampled queries must find, and how many are sampled.
+RECALL = 0.95
+PROBES = 256
 DEGREE = 16
 PART_ROWS = 4096
 
@@ -79,6 +82,10 @@ class CentroidGraph:
         row, place = np.nonzero(near & np.isfinite(far))
         return row, found[row, place]
 
+    def ranked(self, x: np.ndarray) -> np.ndarray:
+        """All lists for each row, nearest centroid first."""
+        return np.argsort((self.centroids**2).sum(axis=1) - 2 * x @ self.centroids.T, axis=1, kind="stable")
+
 
 def _usable(vector: str) -> Column:
     """Vectors with only finite components, not all of them zero."""
@@ -97,6 +104,40 @@ def _lifted(x: np.ndarray, norm: float) -> np.ndarray:
     return np.column_stack([x, np.sqrt(np.maximum(norm - (x**2).sum(axis=1), 0))])
 
 
+def _asking(x: np.ndarray, norm: float) -> np.ndarray:
+    """Queries beside lifted vectors; nothing is added to them, as their own length doesn't change the order."""
+    return np.column_stack([x * np.sqrt(norm / (x**2).sum(axis=1))[:, None], np.zeros(len(x))])
+
+
+def _lists_to_read(base: DataFrame, probes: pa.Table, ranked: np.ndarray, k: int) -> int:
+    """How many lists, nearest first, hold the wanted share of the probes' ``k`` true neighbours.
+
+    ``base`` has every vector with each of its lists, and all of it is compared with the probes.
+    """
+    depth = np.argsort(ranked, axis=1).astype(np.int32)
+    shared = base.sparkSession.sparkContext.broadcast((probes["vec_id"].to_numpy(), _matrix(probes["x"]), depth))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, asked, depth = shared.value
+        for batch in batches:
+            ids, place = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy()
+            score = asked @ _matrix(batch.column(1)).T
+            score[names[:, None] == ids] = -np.inf
+            most = min(k * COPIES, len(ids))
+            best = np.argpartition(-score, most - 1, axis=1)[:, :most]
+            row, at = np.repeat(np.arange(len(names)), most), best.reshape(-1)
+            columns = [pa.array(row), batch.column(0).take(pa.array(at)), pa.array(score[row, at]), pa.array(depth[row, place[at]])]
+            yield pa.RecordBatch.from_arrays(columns, names=["probe", "id", "score", "depth"]).filter(pa.array(score[row, at] > -np.inf))
+
+    kind = base.schema["id"].dataType.simpleString()
+    found = base.select("id", "x", "list").mapInArrow(search, f"probe long, id {kind}, score double, depth int")
+    found = found.groupBy("probe", "id").agg(F.max("score").alias("score"), F.min("depth").alias("depth"))
+    order = Window.partitionBy("probe").orderBy(F.desc("score"), "id")
+    found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    needed = np.sort(found.select("depth").toArrow()["depth"].to_numpy())
+    return int(needed[int(np.ceil(RECALL * len(needed))) - 1]) + 1 if len(needed) else 1
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """The ``k`` vectors found nearest to each query: query_id, rank (from 1), vec_id and score.
 
@@ -104,7 +145,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     the inner product in double precision; equal ones are ranked by smaller vec_id, and a query never finds its own id.
     Vectors that are null, all zero or hold a null or non-finite component take no part, nor do those without an id or
     with another dimension than most; a repeated id counts once. Only the centroids are fitted to a sample, of
-    20,000 vectors; every vector is indexed.
+    20,000 vectors; every vector is indexed. The lists read by a query are at least 48, and more where a full search
+    for 256 of the queries shows that these hold less than 95 % of the true neighbours.
     """
     spark, kind = vectors.sparkSession, id_type(vectors, "vec_id")
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), F.coalesce(queries, F.lit(False)).alias("asks"))
@@ -120,22 +162,28 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     lists = min(MAX_LISTS, max(1, sizes["count"] // LIST_ROWS))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(_lifted(_matrix(sample["x"]), norm), lists)))
 
-    def deal(batches: Iterator[pa.RecordBatch], asks: bool) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch], read: int) -> Iterator[pa.RecordBatch]:
+        step = max(1, 256 * WIDTH // max(read, WIDTH))
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, step):
+                rows = batch.slice(start, step)
                 x = _matrix(rows.column(1))
-                if asks:  # a query has nothing added: its own length doesn't change the order
-                    x = np.column_stack([x * np.sqrt(norm / (x**2).sum(axis=1))[:, None], np.zeros(len(x))])
-                    row, place = graph.value.search(x, READ, WIDTH)
+                if read:
+                    place = graph.value.ranked(_asking(x, norm))[:, :read]
+                    row, place = np.repeat(np.arange(len(x)), place.shape[1]), place.reshape(-1)
                 else:
                     row, place = graph.value.search(_lifted(x, norm), BORDER, COPIES)
                 own = rows.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*own.columns[:2], pa.array(place)], names=["id", "x", "list"])
 
     dealt = f"id {kind}, x array<double>, list long"
-    base = kept(usable.select("vec_id", "x").mapInArrow(lambda b: deal(b, False), dealt), "nearest-neighbours")
-    asked = usable.where("asks").select("vec_id", "x").mapInArrow(lambda b: deal(b, True), dealt)
+    base = kept(usable.select("vec_id", "x").mapInArrow(lambda b: deal(b, 0), dealt), "nearest-neighbours")
+    read = min(WIDTH, len(graph.value.centroids))
+    if read < len(graph.value.centroids):
+        probes = usable.where("asks").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("vec_id", "x").toArrow()
+        if len(probes):
+            read = max(read, _lists_to_read(base, probes, graph.value.ranked(_asking(_matrix(probes["x"]), norm)), k))
+    asked = usable.where("asks").select("vec_id", "x").mapInArrow(lambda b: deal(b, read), dealt)
     asked = kept(asked, "nearest-neighbours")
     # Long lists and lists that many queries read are cut into parts, and every pair of parts meets in a group of its own.
     parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))

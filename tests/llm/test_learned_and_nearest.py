@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from exposurekit.llm import nearest_neighbours as neighbours
 from exposurekit.llm.nearest_neighbours import nearest_embeddings, nearest_neighbours
 from exposurekit.llm.quality_classifier import document_quality, fold, score_quality
 
@@ -48,6 +50,16 @@ def test_recall_and_exact_scores(spark, data_dir):
     assert len(hits) == (ids % 20 == 0).sum() and np.mean(hits) >= 18
 
 
+def test_recall_holds_with_very_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 20)
+    x = np.random.default_rng(3).normal(size=(20_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))}))
+    found = nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, 20).toPandas()
+    hits = [len(set(g.vec_id) & set(full_search(range(len(x)), x, q, 20))) for q, g in found.groupby("query_id")]
+    assert len(hits) == 200 and np.mean(hits) >= 18
+
+
 def test_odd_vectors_ties_and_few_rows(spark):
     nan, inf = float("nan"), float("inf")
     data = [(0, [1.0, 0.0], 9), (1, [2.0, 0.0], 9), (2, [2.0, 0.0], 9), (2, [2.0, 0.0], 9), (3, [-1.0, 5.0], 9), (4, None, 9)]
