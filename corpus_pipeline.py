@@ -19,8 +19,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keeps one document of each group of near copies, which share at least 80 % of their shingles."""
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

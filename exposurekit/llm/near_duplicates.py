@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     smallest doc_id that a document reaches over links, and ``kept`` marks the
     document that has it. Equal sets are grouped first, so only one document of
     each takes part in the search; a pair at 85 % shares a band with a
-    probability above 0.9999997. Null and empty texts are linked with nothing; a
+    probability above 0.9999997, one at 80 % above 0.9999. Null and empty texts are linked with nothing; a
     null doc_id takes no part and gets a null group. Rows that repeat a doc_id count
     as one document. Other columns are ignored.
     """

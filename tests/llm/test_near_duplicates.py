@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from exposurekit.llm import near_duplicates as nd
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component long"
@@ -70,6 +71,16 @@ def test_large_families_are_cut_into_blocks(spark, monkeypatch):
     check(spark, made_up_rows())
 
 
+def test_corpus_stage_drops_copies_from_80_percent_on(spark):
+    words = [f"w{n}" for n in range(104)]
+    changed = lambda n: " ".join(words[: 104 - n] + [f"x{n}.{k}" for k in range(n)])
+    # Of 100 shingles, 90 (82 %) and 85 (74 %) are shared with the first.
+    docs = spark.createDataFrame([(1, changed(0)), (2, changed(10)), (3, changed(15))], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
+    assert nd.keep_one_of_each(docs).count() == 3
+
+
 def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f", "", "", 0, 0)] * 2, SCHEMA)
     assert nd.near_duplicates(docs.limit(0)).count() == 0
