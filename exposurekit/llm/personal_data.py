@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposurekit.llm.spans import Finder, Span, free_of, mask, scan
+from exposurekit.llm.spans import Finder, Span, uncovered, mask, scan
 from exposurekit.llm.tables import documents
 from exposurekit.llm.tagger import Tagger, encode
 from exposurekit.llm.text import TextBlock, text_blocks
@@ -192,7 +192,7 @@ def finder(model: Tagger | None) -> Finder:
     def find(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         base = [pattern_spans(t) for t in texts]
         more = tagged_spans(texts, model) if model else [[] for _ in texts]
-        return [(b, free_of(m, b)) for b, m in zip(base, more)]
+        return [(b, uncovered(m, b)) for b, m in zip(base, more)]
 
     return find
 

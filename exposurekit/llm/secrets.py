@@ -14,7 +14,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from exposurekit.llm.spans import Span, free_of, scan
+from exposurekit.llm.spans import Span, scan, uncovered
 from exposurekit.llm.tables import documents
 from exposurekit.llm.text import TextBlock
 
@@ -117,7 +117,7 @@ def find_spans(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     out = []
     for text in texts:
         base = pattern_spans(text)
-        out.append((base, free_of(literal_spans(text), base)))
+        out.append((base, uncovered(literal_spans(text), base)))
     return out
 
 
@@ -125,7 +125,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of every document: counts by kind of pattern matches, their digest, and all spans.
 
     Spans are ``kind:start:end`` in characters, comma-joined by start; those of kind ``literal``
-    are found by their assignment and overlap none of the others. Null and empty texts have no
+    are found by their assignment and hold more than the others cover. Null and empty texts have no
     spans; repeated rows get equal ones; other columns are ignored.
     """
     return scan(docs, KINDS, 3, has_marks, find_spans)

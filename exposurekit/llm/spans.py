@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,15 +19,17 @@ Span = tuple[str, int, int]
 Finder = Callable[[list[str]], list[tuple[list[Span], list[Span]]]]
 
 
-def free_of(found: list[Span], taken: list[Span]) -> list[Span]:
-    """The found spans that overlap none of the taken ones."""
-    taken = sorted((s, e) for _, s, e in taken)
-    starts = np.array([s for s, _ in taken], np.int64)
-    reach = np.maximum.accumulate([e for _, e in taken]) if taken else starts
+def uncovered(found: list[Span], taken: list[Span]) -> list[Span]:
+    """The found spans that reach beyond what the taken ones cover together."""
+    covered: list[tuple[int, int]] = []
+    for start, end in sorted((s, e) for _, s, e in taken):
+        if covered and start <= covered[-1][1]:
+            start, end = covered[-1][0], max(end, covered.pop()[1])
+        covered.append((start, end))
     out = []
     for kind, start, end in found:
-        before = int(np.searchsorted(starts, end))
-        if not before or reach[before - 1] <= start:
+        before = bisect_right(covered, start, key=lambda c: c[0])
+        if not before or covered[before - 1][1] < end:
             out.append((kind, start, end))
     return out
 

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from exposurekit.llm import personal_data, secrets
-from exposurekit.llm.spans import free_of, replaced
+from exposurekit.llm.spans import replaced, uncovered
 from exposurekit.llm.tagger import Tagger
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans int"
@@ -113,6 +113,15 @@ def test_constants_are_traced_to_sensitive_names():
     assert [secrets.literal_spans(t) for t in quiet] == [[]] * len(quiet)
 
 
+def test_secrets_are_reported_beyond_their_pattern():
+    texts = ['session_key = "0123456789abcdef-Zk39fLq8mmT1"', 'password = "Zk39fLq8mmT1!pQ7rW2"']
+    for text, (base, added) in zip(texts, secrets.find_spans(texts)):
+        assert base and [text[s:e] for _, s, e in added] == [text.split('"')[1]]
+        assert not any(part in replaced(text, base + added) for part in ("Zk39", "pQ7rW2"))
+
+
 def test_span_helpers():
-    assert free_of([("a", 0, 5), ("a", 5, 8), ("a", 7, 20)], [("b", 8, 9), ("b", 2, 3)]) == [("a", 5, 8)]
+    found = [("a", 0, 5), ("a", 2, 3), ("a", 5, 8), ("a", 7, 12), ("a", 7, 20)]
+    assert uncovered(found, [("b", 8, 12), ("b", 2, 3), ("b", 6, 8)]) == [found[0], found[2], found[4]]
+    assert uncovered(found, []) == found and uncovered([], found) == []
     assert replaced("abcdefgh", [("x", 1, 3), ("y", 2, 5), ("z", 6, 7)]) == "a[X]f[Z]h"
