@@ -15,8 +15,9 @@ from exposurekit.llm.text import RangeHash, TextBlock, mix, text_blocks
 
 RUN_SENTENCES = 3
 RUN_WORDS = 16
-#: In text without punctuation, one word in so many ends a sentence, by its hash and so alike everywhere.
-BREATH_WORDS = 6
+#: Of so many words in a row, the one with the smallest hash ends a sentence, alike everywhere. With nine, any shared
+#: passage of over 50 words holds a whole run between ends that the words around it can't move.
+BREATH_WORDS = 9
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -26,7 +27,7 @@ def sentence_runs(block: TextBlock, breath_words: int = BREATH_WORDS) -> dict[st
     """The sentences of a block, and for each the run that begins with it.
 
     A sentence ends with a word ending in ``.``, ``!`` or ``?``, at a line break, at the text's end or, so that
-    none gets very long, at words picked by their hash and, in a row of equal words, their place. A run has at least three sentences and 16 words; near a
+    none gets longer than ``breath_words``, at the smallest word hash of every so many words in a row. A run has at least three sentences and 16 words; near a
     text's end there may be none. Its hash is of its words, so white space doesn't matter.
     """
     words = block.words()
@@ -35,11 +36,11 @@ def sentence_runs(block: TextBlock, breath_words: int = BREATH_WORDS) -> dict[st
         none = np.zeros(0, np.int64)
         return {"doc": none, "start": none, "end": none, "last": none, "hash": none.astype(np.uint64)}
     lines = np.concatenate([[0], np.cumsum(block.data == 10)])
-    place = np.arange(n)
-    new = np.ones(n, bool)
-    new[1:] = words.hash[1:] != words.hash[:-1]
-    turn = (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)
-    ends = _STOP[block.data[words.ends - 1]] | (mix(words.hash + turn) % np.uint64(breath_words) == 0)
+    ends = _STOP[block.data[words.ends - 1]]
+    if breath_words <= n:
+        least = np.lib.stride_tricks.sliding_window_view(mix(words.hash), breath_words).argmin(axis=1)
+        within = words.doc[: len(least)] == words.doc[breath_words - 1 :]
+        ends[(np.arange(len(least)) + least)[within]] = True
     ends[:-1] |= (lines[words.starts[1:]] > lines[words.ends[:-1]]) | (words.doc[1:] != words.doc[:-1])
     ends[-1] = True
     final = np.flatnonzero(ends)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from exposurekit.llm import repeated_sentences
 from exposurekit.llm.repeated_bytes import LENGTH, remove_repeated_bytes
+from exposurekit.llm.text import TextBlock
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept int"
 
@@ -83,6 +86,17 @@ def test_repeated_runs_equal_brute_force(spark):
     assert repeated_sentences.remove_repeated_sentences(docs.limit(0)).count() == 0
 
 
+def test_every_passage_of_over_50_words_has_a_shared_run():
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("aeiounrst") for _ in range(6)) for _ in range(n))
+    for _ in range(3000):
+        passage = words(51)
+        texts = [f"{words(20)} {passage} {words(20)}" for _ in range(2)]
+        runs = repeated_sentences.sentence_runs(TextBlock.of(pa.array(texts)))
+        first, second = (set(runs["hash"][(runs["doc"] == n) & (runs["last"] >= 0)].tolist()) for n in (0, 1))
+        assert first & second, passage
+
+
 def test_long_shared_passages_go_and_own_text_stays(spark):
     rng = random.Random(6)
     words = lambda n: [("".join(rng.choice("aeiounrst") for _ in range(6))) for _ in range(n)]
