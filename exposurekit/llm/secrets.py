@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,14 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-_PAIR = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,80}+)["']?[ \t]{0,20}(?::=|=>|[:=])(?![=:/])[ \t]{0,20}""")
+_PAIR = re.compile(r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])(?![=:/])[ \t]*+""")
 _VALUE = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([A-Za-z_]\w*+)(?![\w+/=.-])|([^\s"',;(){}\[\]]++)""")
-_JOIN = re.compile(r"[ \t]{0,20}\+[ \t]{0,20}")
+_JOIN = re.compile(r"[ \t]*+\+[ \t]*+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_HOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|<|\$\{|x{4}|\*{3}|true$|false$|none$|null$")
+_HOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|<|\$\{|x{4}|\*{3}")
+_NOTHING = re.compile(r"(?i)(?:true|false|none|null)$")
+#: Characters kept of a value's ends: one less than the longest placeholder, which may lie across a join.
+EDGE = 10
 
 #: How strongly a part of a name says that its value is secret.
 SENSITIVE = {
@@ -40,6 +44,35 @@ SENSITIVE = {
 }
 
 
+class Value(NamedTuple):
+    """What tells a secret from other values; that of a joined value follows from its parts, however long it gets."""
+
+    counts: dict[str, float]
+    head: str
+    tail: str
+    holder: bool
+
+    @classmethod
+    def of(cls, text: str) -> Value:
+        return cls(Counter(text), text[:EDGE], text[-EDGE:], bool(_HOLDER.search(text)))
+
+    def __add__(self, other: Value) -> Value:
+        counts = {c: self.counts.get(c, 0) + other.counts.get(c, 0) for c in {**self.counts, **other.counts}}
+        if sum(counts.values()) > 2**60:  # a constant joined to itself again and again; only the shares matter
+            counts = {c: max(n / 2**30, 1e-200) for c, n in counts.items()}
+        holder = self.holder or other.holder or bool(_HOLDER.search(self.tail + other.head))
+        return Value(counts, (self.head + other.head)[:EDGE], (self.tail + other.tail)[-EDGE:], holder)
+
+
+class Assignment(NamedTuple):
+    """A name with its value, the literals written there and the places of the earlier assignments it refers to."""
+
+    name: str
+    value: Value
+    literals: list[tuple[int, int]]
+    earlier: list[int]
+
+
 def _assigned(text: str) -> list[Span]:
     """Assignments as the pattern matches them; a value of under 12 characters doesn't count."""
     return [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -69,46 +102,57 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in parts))
 
 
-def literal_score(value: str) -> float:
+def literal_score(value: Value) -> float:
     """How much a value looks like a secret, from 0 to 1, by its length and the variety of its characters."""
-    if len(value) < 8 or _HOLDER.search(value) or " " in value:
+    total = sum(value.counts.values())
+    if total < 8 or value.holder or _NOTHING.search(value.tail) or " " in value.counts:
         return 0.0
-    counts = Counter(value[:200]).values()
-    bits = -sum(n / sum(counts) * math.log2(n / sum(counts)) for n in counts)
-    classes = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+    bits = -sum(n / total * math.log2(n / total) for n in value.counts.values())
+    used = "".join(value.counts)
+    classes = sum(bool(re.search(c, used)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(1.0, bits / 4) * (0.5 if classes == 1 else 1.0)
 
 
-def assigned_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]:
-    """Name, full value and the literals that it is made of, for every assignment in order."""
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
-    out = []
+def assignments(text: str) -> list[Assignment]:
+    """Every assignment of a literal, or of names that stand for some, in order."""
+    constants: dict[str, int] = {}
+    out: list[Assignment] = []
     for m in _PAIR.finditer(text):
-        value, parts, at = "", [], m.end()
+        value, literals, earlier, at = None, [], [], m.end()
         while v := _VALUE.match(text, at):
-            group = v.lastindex
+            group, part = v.lastindex, None
             if group == 3 and v[3] in constants:
-                known, places = constants[v[3]]
-                value, parts = value + known[:10_000], parts + places[:100]
+                earlier.append(constants[v[3]])
+                part = out[earlier[-1]].value
             elif v[group]:
-                value, parts = value + v[group], [*parts, v.span(group)]
+                literals.append(v.span(group))
+                part = Value.of(v[group])
+            if part:
+                value = value + part if value else part
             joined = _JOIN.match(text, v.end())
             if not joined:
                 break
             at = joined.end()
-        if parts:
-            constants[m[1]] = (value, parts)
-            out.append((m[1], value, parts))
+        if value:
+            constants[m[1]] = len(out)
+            out.append(Assignment(m[1], value, literals, earlier))
     return out
 
 
 def literal_spans(text: str) -> list[Span]:
     """Literals whose name and value together score as a secret."""
-    found = set()
-    for name, value, parts in assigned_literals(text):
+    known = assignments(text)
+    secret = np.zeros(len(known), bool)
+    for n, (name, value, _, _) in enumerate(known):
         sensitive = name_score(name)
-        if sensitive and sensitive + literal_score(value) > MIN_SCORE and literal_score(value) >= 0.5:
-            found |= {("literal", s, e) for s, e in parts if e > s}
+        if sensitive:
+            score = literal_score(value)
+            secret[n] = sensitive + score > MIN_SCORE and score >= 0.5
+    found = set()
+    for n in range(len(known) - 1, -1, -1):  # what a secret refers to stands before it
+        if secret[n]:
+            found |= {("literal", s, e) for s, e in known[n].literals}
+            secret[known[n].earlier] = True
     return sorted(found)
 
 

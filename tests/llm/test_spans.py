@@ -113,6 +113,18 @@ def test_constants_are_traced_to_sensitive_names():
     assert [secrets.literal_spans(t) for t in quiet] == [[]] * len(quiet)
 
 
+def test_long_names_wide_columns_and_many_parts_are_read_whole():
+    literals = lambda text: [text[s:e] for _, s, e in secrets.literal_spans(text)]
+    assert literals("signing_key" + " " * 25 + "=" + " " * 30 + "Zk39fLq8mmT1") == ["Zk39fLq8mmT1"]
+    assert literals("x" * 100 + "_password = Zk39fLq8mmT1") == ["Zk39fLq8mmT1"]
+    steps = [f"Zk{n}fLq" for n in range(300)]
+    text = 'part = "Xk29fLq8"\n' + "".join(f'part = part + "{s}"\n' for s in steps) + "password = part\n"
+    assert literals(text) == ["Xk29fLq8", *steps]
+    assert literals("password = " + "a" * 200 + "Zk39fLq8mmT1pQ7rW2xY" * 40) != []
+    assert literals('a = "Zk39chan"\npassword = a + "geme"') == []
+    assert literals('a = "Zk39fLq8"\n' + "a = a + a\n" * 5000 + "password = a") == ["Zk39fLq8"]
+
+
 def test_secrets_are_reported_beyond_their_pattern():
     texts = ['session_key = "0123456789abcdef-Zk39fLq8mmT1"', 'password = "Zk39fLq8mmT1!pQ7rW2"']
     for text, (base, added) in zip(texts, secrets.find_spans(texts)):
