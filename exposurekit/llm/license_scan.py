@@ -107,11 +107,12 @@ def find_licenses(
     same = (F.xxhash64("word_0", "word_1") == F.col("pair")) & _run_text().startswith(F.col("notice_text"))
     # The Kelvin sign is the only character beyond ASCII with an ASCII letter as its lower case, so another takes its place.
     texts = docs.where("text is not null").withColumn("text", F.replace("text", F.lit("\u212a"), F.lit("\u212b")))
-    hits = _with_runs(texts).join(known, same)
+    # Each text's last word stays in as well, as its place tells the number of words.
+    hits = _with_runs(texts).join(known, same, "left").where("notice is not null or word_1 is null")
     start = F.col("place") - F.col("notice_place")
     about = ["doc_id", "text_hash", "notice", "label", "phrase", "n_runs", "shift"]
     votes = hits.groupBy(*about, start.alias("diagonal")).agg(
-        F.bit_or("bit").alias("found"), F.min("place").alias("start"), F.max(F.col("place") + F.col("length")).alias("end")
+        F.bit_or("bit").alias("found"), F.min("place").alias("start"), F.max(F.col("place") + F.coalesce("length", F.lit(1))).alias("end")
     )
     ordered = Window.partitionBy("doc_id", "text_hash", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > F.col("shift"), F.lit(True))
@@ -120,13 +121,15 @@ def find_licenses(
         F.bit_or("found").alias("found"), F.min("start").alias("start"), F.max("end").alias("end")
     )
     spans = spans.withColumn("share", F.bit_count("found") / F.col("n_runs"))
-    spans = spans.where(F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share))
-    spans = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "label", "phrase", "share"))).alias("spans")
+    enough = F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(min_share)
+    span = F.when(enough, F.struct("start", "end", "label", "phrase", "share"))
+    texts = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
+        F.max("end").cast("long").alias("n_words"), F.sort_array(F.collect_list(span)).alias("spans")
     )
-    counts = docs.select("doc_id", "text_hash", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     here = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
-    return counts.join(spans, here, "left").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
+    return docs.select("doc_id", "text_hash").join(texts, here, "left").select(
+        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("spans", F.array()).alias("spans")
+    )
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
