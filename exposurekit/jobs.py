@@ -14,6 +14,7 @@ from exposurekit.plans import exposure_jobs as ej
 from exposurekit.plans import publishing as pub
 from exposurekit.plans import registry_jobs as rj
 from exposurekit.plans import report_jobs as rp
+from exposurekit.plans import result_jobs as rs
 from exposurekit.plans import streaming_jobs as st
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -42,6 +43,17 @@ JOBS: dict[str, Job] = {
     "approx_distinct_users_per_variant": ej.approx_distinct_users_per_variant,
     "approx_distinct_sessions_per_day": ej.approx_distinct_sessions_per_day,
     "approx_frequent_experiment_keys": ej.approx_frequent_experiment_keys,
+    "experiment_scorecard": rs.experiment_scorecard,
+    "pre_exposure_adjusted_results": rs.pre_exposure_adjusted_results,
+    "retention_after_exposure": rs.retention_after_exposure,
+    "daily_experiment_monitor": rs.daily_experiment_monitor,
+    "exposure_volume_alerts": rs.exposure_volume_alerts,
+    "experiment_interactions": rs.experiment_interactions,
+    "planned_split_check": rs.planned_split_check,
+    "assignment_exposure_audit": rs.assignment_exposure_audit,
+    "identity_resolved_exposures": rs.identity_resolved_exposures,
+    "recovered_exposures": rs.recovered_exposures,
+    "exposure_change_report": rs.exposure_change_report,
     "event_type_inventory": ej.event_type_inventory,
     "payload_fields": ej.payload_fields_job,
     "payload_quality_report": ej.payload_quality_report,

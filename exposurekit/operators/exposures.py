@@ -169,7 +169,15 @@ def exposure_pairs(
     if filtered:
         events = filter_since(filter_event_type(events, params.exposure_type), params.since)
         experiments = filter_active_or_recent(experiments, params.active_status, params.lookback_days, params.as_of)
-    ev = events.select(
+    return keyed_events_joined(
+        keyed_events(events, event_columns), experiments, event_columns, registry_columns,
+        strategy=strategy, broadcast_max_bytes=broadcast_max_bytes,
+    )
+
+
+def keyed_events(events: DataFrame, event_columns: Sequence[str] = ()) -> DataFrame:
+    """What exposures need of an event: the experiment key and variant out of the payload, without the payload."""
+    return events.select(
         "session_id",
         "user_id",
         F.col("event_time").alias("exposure_time"),
@@ -177,6 +185,12 @@ def exposure_pairs(
         json_extract("event_properties", VARIANT_PATH).alias("variant_id"),
         *event_columns,
     )
+
+
+def keyed_events_joined(
+    keyed: DataFrame, experiments: DataFrame, event_columns: Sequence[str] = (), registry_columns: Sequence[str] = (), **join
+) -> DataFrame:
+    """Exposures from ``keyed_events`` and the experiments they may belong to."""
     reg = experiments.select(
         F.col("id").alias("experiment_id"),
         F.col("name").alias("experiment_name"),
@@ -184,9 +198,7 @@ def exposure_pairs(
         F.col("name").cast("string").alias("_right_key"),
         *registry_columns,
     )
-    joined = join_dimension(
-        ev, reg, "_json_key", "_right_key", strategy=strategy, broadcast_max_bytes=broadcast_max_bytes
-    )
+    joined = join_dimension(keyed, reg, "_json_key", "_right_key", **join)
     return joined.select(*EXPOSURE_COLUMNS, *event_columns, *registry_columns)
 
 

@@ -25,3 +25,11 @@ def job_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def timing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_dataset(spark, source_dir, "timing_report")
+
+
+def variant_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_dataset(spark, source_dir, "variant_assignments")
+
+
+def experiment_allocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_dataset(spark, source_dir, "experiment_allocations")

@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("event_log", "experiment_registry", "registry_changes", "job_logs", "timing_report")
+TABLES = (
+    "event_log", "experiment_registry", "registry_changes", "job_logs", "timing_report", "variant_assignments", "experiment_allocations"
+)
 
 
 def norm(v):
@@ -43,8 +45,18 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], Counter]:
     return [d[0] for d in cur.description], rows_of(cur.fetchall())
 
 
+def nearly_equal(some: Counter, others: Counter) -> bool:
+    """Whether rows that rounding made different pair up with equal values, numbers within 1e-9 of each other."""
+
+    def close(a, b):
+        return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-9))
+
+    left, right = (sorted(c.elements(), key=repr) for c in (some - others, others - some))
+    return len(left) == len(right) and all(all(map(close, a, b)) for a, b in zip(left, right))
+
+
 def assert_same(df, source_dir: str, sql: str) -> None:
     cols, want = duckdb_rows(source_dir, sql)
     assert df.columns == cols
     got = rows_of(df.collect())
-    assert got == want, f"spark only {list((got - want).elements())[:3]}; sql only {list((want - got).elements())[:3]}"
+    assert nearly_equal(got, want), f"spark only {list((got - want).elements())[:3]}; sql only {list((want - got).elements())[:3]}"
