@@ -16,6 +16,7 @@ from exposurekit.plans import registry_jobs as rj
 from exposurekit.plans import report_jobs as rp
 from exposurekit.plans import result_jobs as rs
 from exposurekit.plans import streaming_jobs as st
+from exposurekit.plans import table_jobs as tb
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,6 +73,11 @@ JOBS: dict[str, Job] = {
     "materialization_speed_comparison": pub.materialization_speed_comparison,
     "exposures_incremental_append": pub.exposures_incremental_append,
     "exposures_upsert_by_event": pub.exposures_upsert_by_event,
+    "exposure_table_refresh": tb.exposure_table_refresh,
+    "publish_run_ledger": tb.publish_run_ledger,
+    "erase_users_from_exposures": tb.erase_users_from_exposures,
+    "compact_exposure_table": tb.compact_exposure_table,
+    "exposures_for_sharing": tb.exposures_for_sharing,
     "exposures_streaming": st.exposures_streaming,
     "streaming_daily_exposures": st.streaming_daily_exposures,
     "parse_run_logs": rp.parse_run_logs,

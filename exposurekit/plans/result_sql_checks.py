@@ -1,11 +1,11 @@
-r"""The results of ``result_jobs`` stated as plain SQL (DuckDB dialect), for checking the Spark jobs against.
+r"""The results of ``result_jobs`` and ``table_jobs`` stated as plain SQL (DuckDB dialect), for checking the Spark jobs against.
 
 Like ``sql_checks``: one SELECT over the source tables for each job, with the default parameters inlined.
 """
 
 from __future__ import annotations
 
-from exposurekit.plans.sql_checks import _FIRSTS, _PAIRS, LENIENT_PAYLOAD
+from exposurekit.plans.sql_checks import _FIRSTS, _PAIRS, EXPERIMENT_EXPOSURES_SQL, LENIENT_PAYLOAD
 
 _USERS = f"""{_PAIRS}, {_FIRSTS}, users AS (
   SELECT experiment_id, user_id, first_variant AS variant_id, first_exposure_time AS t
@@ -217,3 +217,6 @@ EXPOSURE_CHANGE_REPORT_SQL = f"""WITH r1 AS {_registry_at('2025-03-01')}, r2 AS
   FROM lost l JOIN r1 ON r1.id = l.id LEFT JOIN r2 ON r2.id = l.id
 )
 SELECT id AS experiment_id, change, reason, count(*) AS exposures FROM rows GROUP BY ALL"""
+
+ERASE_USERS_FROM_EXPOSURES_SQL = f"""{EXPERIMENT_EXPOSURES_SQL}
+WHERE user_id IS DISTINCT FROM 7300000000000000001"""

@@ -30,10 +30,10 @@ def sibling(path: str, tag: str) -> str:
     return f"{path.rstrip('/')}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
-def swap_into_place(spark: SparkSession, staged: str, target: str) -> None:
+def swap_into_place(spark: SparkSession, staged: str, target: str, previous: str | None = None) -> None:
     """Move ``staged`` to ``target``, replacing what is there.
 
-    The previous target is first renamed aside; if moving ``staged`` in
+    The previous target is first renamed aside, to ``previous`` or a fresh path next to it; if moving ``staged`` in
     fails, it is renamed back.  The aside copy is removed only after the new
     contents are in place.
     """
@@ -41,7 +41,8 @@ def swap_into_place(spark: SparkSession, staged: str, target: str) -> None:
     staged_path = jvm.org.apache.hadoop.fs.Path(staged)
     aside = None
     if fs.exists(target_path):
-        aside = jvm.org.apache.hadoop.fs.Path(sibling(target, "previous"))
+        aside = jvm.org.apache.hadoop.fs.Path(previous or sibling(target, "previous"))
+        fs.mkdirs(aside.getParent())
         if not fs.rename(target_path, aside):
             raise OSError(f"could not move {target} aside")
     parent = target_path.getParent()
@@ -68,6 +69,18 @@ def single_data_file(spark: SparkSession, directory: str, suffix: str = ".parque
     return names[0]
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if there is no such folder."""
+    fs, hpath, _ = _jvm_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    fs, source_path, jvm = _jvm_path(spark, source)
+    if not fs.rename(source_path, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging path that this library created earlier in the same call."""
     fs, hpath, _ = _jvm_path(spark, path)

@@ -12,7 +12,7 @@ import contextlib
 import time
 import traceback
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -90,16 +90,25 @@ def _is_missing_source(exc: Exception) -> bool:
     return "DATA_SOURCE_NOT_FOUND" in text or "Failed to find the data source" in text
 
 
-def _v2_writer(df: DataFrame, name: str, provider: str | None):
+def _v2_writer(df: DataFrame, name: str, provider: str | None, partition_by: Sequence[str]):
     writer = df.writeTo(name)
+    if partition_by:
+        writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
     return writer.using(provider) if provider else writer
 
 
-def _v1_writer(df: DataFrame, provider: str | None):
-    return df.write.format(provider) if provider else df.write
+def _v1_writer(df: DataFrame, provider: str | None, partition_by: Sequence[str]):
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    return writer.format(provider) if provider else writer
 
 
-def replace_table(df: DataFrame, name: str, provider: str | None = None) -> int:
+def _locate_partitions(spark: SparkSession, table: str) -> None:
+    """Tell the catalog where a renamed table's partitions are now; some catalogs keep their old folders."""
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+
+
+def replace_table(df: DataFrame, name: str, provider: str | None = None, partition_by: Sequence[str] = ()) -> int:
     """Create or replace catalog table ``name`` with ``df``, rows and schema both; returns rows written.
 
     A catalog that supports it replaces the table in one operation.  The
@@ -114,7 +123,7 @@ def replace_table(df: DataFrame, name: str, provider: str | None = None) -> int:
     spark = df.sparkSession
     parts = _name_parts(name)
     try:
-        return count_written(df, lambda d: _v2_writer(d, name, provider).createOrReplace())
+        return count_written(df, lambda d: _v2_writer(d, name, provider, partition_by).createOrReplace())
     except Exception as exc:  # the built-in catalog rejects atomic replace
         if _is_missing_source(exc):
             raise TableFormatUnavailable(f"table format {provider!r} is not available in this session") from exc
@@ -124,7 +133,7 @@ def replace_table(df: DataFrame, name: str, provider: str | None = None) -> int:
     aside = parts[:-1] + [f"{parts[-1]}__previous_{uuid.uuid4().hex[:8]}"]
     staging_name = ".".join(f"`{p}`" for p in staging)
     try:
-        rows = count_written(df, lambda d: _v1_writer(d, provider).saveAsTable(staging_name))
+        rows = count_written(df, lambda d: _v1_writer(d, provider, partition_by).saveAsTable(staging_name))
     except Exception as exc:
         spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
         if _is_missing_source(exc):
@@ -135,10 +144,15 @@ def replace_table(df: DataFrame, name: str, provider: str | None = None) -> int:
     if had_old:
         spark.sql(f"ALTER TABLE {target} RENAME TO {_two_part(aside)}")
     try:
+        if had_old:
+            # Before the new table comes to the old folder, so that dropping the old one can't take its partitions.
+            _locate_partitions(spark, ".".join(f"`{p}`" for p in aside))
         spark.sql(f"ALTER TABLE {staging_name} RENAME TO {_two_part(parts)}")
+        _locate_partitions(spark, target)
     except Exception:
         if had_old:
             spark.sql(f"ALTER TABLE {'.'.join(f'`{p}`' for p in aside)} RENAME TO {_two_part(parts)}")
+            _locate_partitions(spark, target)
         raise
     if had_old:
         spark.sql(f"DROP TABLE IF EXISTS {'.'.join(f'`{p}`' for p in aside)}")

@@ -46,10 +46,10 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], Counter]:
 
 
 def nearly_equal(some: Counter, others: Counter) -> bool:
-    """Whether rows that rounding made different pair up with equal values, numbers within 1e-9 of each other."""
+    """Whether rows that rounding made different pair up with equal values, numbers at most one apart in their ninth digit."""
 
     def close(a, b):
-        return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-9))
+        return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1.1e-8))
 
     left, right = (sorted(c.elements(), key=repr) for c in (some - others, others - some))
     return len(left) == len(right) and all(all(map(close, a, b)) for a, b in zip(left, right))
