@@ -4,7 +4,8 @@ A rolling hash picks triggers in the text: of every 50-byte string, the 16 bytes
 smallest hash. Equal strings therefore have equal triggers, wherever they stand. The 50-byte
 strings that share a trigger form a phrase, and neighbouring phrases overlap, so the phrases
 parse the text without losing a string. Only phrases whose trigger occurs in several documents
-can hold repeats. They are dealt out by trigger; each distinct phrase enters its dictionary once, with its
+can hold repeats. A piece of text keeps each of them once, since its copies in later documents are repeats for certain.
+The rest is dealt out by trigger; each distinct phrase enters its dictionary once, with its
 first document, and the dictionary's suffixes are put in order to find equal 50-byte beginnings.
 The order among different beginnings doesn't matter here, so they are ordered by a 64-bit hash.
 """
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ TRIGGER = 16
 FILTER_POWER = 27
 #: Phrases travel in compressed pieces, one for each bucket and piece of text.
 PACKED = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int32()), ("start", pa.int32()), ("phrase", pa.binary())])
+#: Repeats that a piece of text shows by itself, in bytes of the documents; they travel the same way.
+RANGES = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int32()), ("begin", pa.int32()), ("end", pa.int32())])
 PIECE_BYTES = 2 << 20
 
 
@@ -113,42 +117,54 @@ def _runs(flags: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(flags & ~same[:-1]), np.flatnonzero(flags & ~same[1:])
 
 
-def _repeats(group: pa.Table) -> pa.Table:
-    """For the phrases of some triggers, the ranges of 50-byte strings that an earlier document holds."""
-    packed = zip(group["size"].to_pylist(), group["phrases"])
-    parts = [pa.ipc.read_record_batch(pa.decompress(p.as_buffer(), n, "zstd"), PACKED) for n, p in packed]
-    group = pa.Table.from_batches(parts).combine_chunks()
+def _earliest(ids: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each row the smallest id of all rows with its value."""
+    order = np.lexsort((ids, value))
+    new = np.ones(len(ids), bool)
+    new[1:] = value[order][1:] != value[order][:-1]
+    least = np.empty(len(ids), ids.dtype)
+    least[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return least
+
+
+def _unpacked(group: pa.Table, schema: pa.Schema) -> pa.Table:
+    packed = zip(group["size"].to_pylist(), group["content"])
+    parts = [pa.ipc.read_record_batch(pa.decompress(p.as_buffer(), n, "zstd"), schema) for n, p in packed]
+    return pa.Table.from_batches(parts, schema)
+
+
+def _repeated_ranges(group: pa.Table) -> list[np.ndarray]:
+    """Document, text, begin and end of the ranges of phrases' 50-byte strings that an earlier document holds."""
     ids, start = group["doc_id"].to_numpy(), group["start"].to_numpy().astype(np.int64)
-    block = TextBlock.of(group["phrase"].chunk(0))
+    block = TextBlock.of(group["phrase"].combine_chunks())
     codes = RangeHash(BYTE_CODES[block.data])
-    phrase = codes(block.offsets[:-1], block.offsets[1:])
-    order = np.lexsort((ids, phrase))
-    new = np.concatenate([[True], phrase[order][1:] != phrase[order][:-1]])
-    earliest = np.empty(len(ids), ids.dtype)
-    earliest[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    earliest = _earliest(ids, codes(block.offsets[:-1], block.offsets[1:]))
     strings = np.diff(block.offsets) - LENGTH + 1
     whole = np.flatnonzero(ids > earliest)
     entry = np.flatnonzero(ids == earliest)
     row = np.repeat(entry, strings[entry])
     inner = np.arange(len(row)) - np.repeat(np.cumsum(strings[entry]) - strings[entry], strings[entry])
     at = block.offsets[row] + inner
-    value = codes(at, at + LENGTH)
-    order = np.lexsort((ids[row], value))
-    new = np.concatenate([[True], value[order][1:] != value[order][:-1]])
-    seen = np.empty(len(row), bool)
-    seen[order] = ids[row][order] > ids[row][order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    seen = ids[row] > _earliest(ids[row], codes(at, at + LENGTH))
     first, last = _runs(seen, row)
     rows = np.concatenate([whole, row[first]])
     begin = np.concatenate([start[whole], start[row[first]] + inner[first]])
     end = np.concatenate([start[whole] + strings[whole], start[row[last]] + inner[last] + 1]) + LENGTH - 1
-    text = group["text_hash"].to_numpy()[rows]
-    order = np.lexsort((text, ids[rows]))
-    rows, text, ranges = rows[order], text[order], np.stack([begin, end], 1)[order].astype(np.int32)
-    new = np.ones(len(rows), bool)
-    new[1:] = (ids[rows][1:] != ids[rows][:-1]) | (text[1:] != text[:-1])
+    return [ids[rows], group["text_hash"].to_numpy()[rows], begin, end]
+
+
+def _repeats(group: pa.Table) -> pa.Table:
+    """All repeated ranges of a bucket by document: those found among its phrases, and those that came with it."""
+    known = _unpacked(group.filter(group["known"]), RANGES)
+    found = _repeated_ranges(_unpacked(group.filter(pc.invert(group["known"])), PACKED))
+    ids, text, begin, end = (np.concatenate([c.to_numpy(), f]) for c, f in zip(known.columns, found))
+    order = np.lexsort((text, ids))
+    ids, text, ranges = ids[order], text[order], np.stack([begin, end], 1)[order].astype(np.int32)
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (text[1:] != text[:-1])
     cuts = np.flatnonzero(new)
     packed = [r.tobytes() for r in np.split(ranges, cuts[1:])] if len(cuts) else []
-    return pa.table({"doc_id": ids[rows[cuts]], "text_hash": text[cuts], "ranges": pa.array(packed, pa.binary())})
+    return pa.table({"doc_id": ids[cuts], "text_hash": text[cuts].astype(np.int32), "ranges": pa.array(packed, pa.binary())})
 
 
 def _text_hashes(block: TextBlock) -> np.ndarray:
@@ -165,8 +181,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     kind, power = id_type(docs, "doc_id"), _bucket_power(docs)
-    known = docs.where("doc_id is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_triggers(known, power))
+    named = docs.where("doc_id is not null")
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_triggers(named, power))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,27 +191,43 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                 bit = trigger >> np.uint64(64 - FILTER_POWER)
                 octet = shared.value[(bit >> np.uint64(3)).astype(np.int64)]
                 hit = np.flatnonzero(octet >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1)
-                bucket = (trigger[hit] >> np.uint64(64 - power)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                hit, bucket = hit[order], bucket[order]
-                doc, first, last = doc[hit], first[hit], last[hit]
-                data = block.data.tobytes()
-                text = [data[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
-                columns = [rows.column(0).take(pa.array(doc)).cast(pa.int64()), pa.array(_text_hashes(block)[doc])]
-                columns += [pa.array((first - block.offsets[doc]).astype(np.int32)), pa.array(text, pa.binary())]
-                whole = pa.RecordBatch.from_arrays(columns, schema=PACKED)
+                trigger, doc, first, last = trigger[hit], doc[hit], first[hit], last[hit]
+                bucket = (trigger >> np.uint64(64 - power)).astype(np.int32)
+                ids = rows.column(0).take(pa.array(doc)).cast(pa.int64()).to_numpy()
+                text_hash, start = _text_hashes(block)[doc], first - block.offsets[doc]
+                repeated = ids > _earliest(ids, RangeHash(BYTE_CODES[block.data])(first, last + LENGTH))
+                # Neighbouring phrases whose strings follow each other make one range.
+                apart = np.ones(len(doc), bool)
+                apart[1:] = (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)
+                low, high = _runs(repeated, np.cumsum(apart))
+                end = last[high] + LENGTH - block.offsets[doc[high]]
+                known = pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type, safe=False) for c, f in zip((ids[low], text_hash[low], start[low], end), RANGES)], schema=RANGES
+                )
+                order = np.flatnonzero(~repeated)
+                order = order[np.argsort(bucket[order], kind="stable")]
+                bucket, data = bucket[order], block.data.tobytes()
+                text = [data[a:b] for a, b in zip(first[order].tolist(), (last[order] + LENGTH).tolist())]
+                columns = [ids[order], text_hash[order], start[order].astype(np.int32), text]
+                whole = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PACKED)], schema=PACKED)
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
                 parts = [whole.slice(a, b - a).serialize() for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
+                to = bucket[cuts].tolist()
+                if len(low):
+                    # Any bucket will do; one that follows from the text spreads them.
+                    parts.append(known.serialize())
+                    to.append(int(text_hash[0]) & (2**power - 1))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(bucket[cuts]),
+                        pa.array(to, pa.int32()),
+                        pa.array([i >= len(cuts) for i in range(len(parts))], pa.bool_()),
                         pa.array([p.size for p in parts], pa.int32()),
                         pa.array([pa.compress(p, "zstd", asbytes=True) for p in parts], pa.binary()),
                     ],
-                    names=["bucket", "size", "phrases"],
+                    names=["bucket", "known", "size", "content"],
                 )
 
-    sent = known.mapInArrow(send, "bucket int, size int, phrases binary")
+    sent = named.mapInArrow(send, "bucket int, known boolean, size int, content binary")
     found = sent.groupBy("bucket").applyInArrow(_repeats, "doc_id long, text_hash int, ranges binary")
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "ranges")).alias("cuts"))
 

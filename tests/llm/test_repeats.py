@@ -51,6 +51,18 @@ def test_removed_bytes_equal_brute_force(spark):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in got} == plain(rows) and len(got) == len(rows)
 
 
+def test_copies_in_one_piece_and_in_several(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choice("aeiounrst") for _ in range(6)) for _ in range(n))
+    passage, page = words(30), words(200)
+    rows = [(i, " ".join([words(rng.randrange(9)), passage, words(3), passage[:90], page if i % 3 else words(5)])) for i in range(400)]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 6):
+        got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeated_bytes(docs.repartition(parts)).collect()}
+        assert got == plain(rows)
+
+
 def test_rows_without_id_or_sharing_one_stay_whole(spark):
     text = "the same words in every one of these rows, over and over again"
     docs = spark.createDataFrame([(None, text), (None, text), (3, text), (3, text), (3, "x" + text[5:])], "doc_id int, text string")
