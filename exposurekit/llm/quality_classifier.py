@@ -1,8 +1,9 @@
 """A learned quality score: random-indexing word vectors pooled by document, and a small network on top.
 
 Random indexing gives every context a fixed sparse random vector; a word's vector is the sum over its contexts. The
-contexts here are the word's own form and the pair it makes with the word before it, so that words never seen
-in training have vectors too and no vocabulary has to be kept.
+contexts here are the word and the pair it makes with the word before it. A second vector does the same with words' forms
+(first and last character, length, repetition), so that words never seen in training say something too. Contexts are
+hashed, and no vocabulary has to be kept.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ INDEX = _index_vectors()
 
 
 def document_vectors(block: TextBlock) -> np.ndarray:
-    """The mean word vector of each document, and its number of words on a log scale; zero without words."""
+    """The mean word and form vectors of each document, and its number of words on a log scale; zero without words."""
     words = block.words()
     if not len(words.doc):
-        return np.zeros((block.n, DIMENSIONS + 1), np.float32)
+        return np.zeros((block.n, 2 * DIMENSIONS + 1), np.float32)
     first, last = block.data[words.starts], block.data[words.ends - 1]
     same = np.zeros(len(first), bool)
     same[1:] = (words.hash[1:] == words.hash[:-1]) & (words.doc[1:] == words.doc[:-1])
@@ -51,14 +52,16 @@ def document_vectors(block: TextBlock) -> np.ndarray:
     shape = lambda c: np.where(c >= 128, 1, np.where((c | 32) - 97 < 26, 2 + (c < 97), c)).astype(np.uint64)
     form = shape(first) * np.uint64(256) + shape(last)
     form = (form * np.uint64(8) + length) * np.uint64(2) + same
-    before = np.where(np.concatenate([[True], words.doc[1:] != words.doc[:-1]]), 0, np.roll(form, 1) + np.uint64(1))
-    pair = mix(form + before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    total = np.zeros((block.n, CONTEXTS), np.float32)
-    for context in (mix(form), pair):
-        code = words.doc * CONTEXTS + (context % np.uint64(CONTEXTS)).astype(np.int64)
-        total += np.bincount(code, minlength=block.n * CONTEXTS).reshape(block.n, CONTEXTS)
-    mean = total @ INDEX / np.maximum(words.count, 1)[:, None]
-    return np.column_stack([mean, np.log1p(words.count)]).astype(np.float32)
+    opening = np.append(True, words.doc[1:] != words.doc[:-1])
+    means = []
+    for kind in (words.hash, form):
+        before = np.where(opening, np.uint64(0), np.roll(kind, 1) + np.uint64(1))
+        total = np.zeros((block.n, CONTEXTS), np.float32)
+        for context in (mix(kind), mix(kind + before * np.uint64(0x9E3779B97F4A7C15))):
+            code = words.doc * CONTEXTS + (context % np.uint64(CONTEXTS)).astype(np.int64)
+            total += np.bincount(code, minlength=block.n * CONTEXTS).reshape(block.n, CONTEXTS)
+        means.append(total @ INDEX / np.maximum(words.count, 1)[:, None])
+    return np.column_stack([*means, np.log1p(words.count)]).astype(np.float32)
 
 
 @dataclass
@@ -97,7 +100,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, check: np.ndarray, steps: int = 15
         hidden = np.tanh(scaled @ layers[0] + layers[1])
         error = (1 / (1 + np.exp(-(hidden @ layers[2] + layers[3]))) - y[rows]) / len(rows)
         back = np.outer(error, layers[2]) * (1 - hidden**2)
-        grads = [scaled.T @ back + 1e-4 * layers[0], back.sum(axis=0), hidden.T @ error, error.sum(keepdims=True)]
+        grads = [scaled.T @ back + 5e-3 * layers[0], back.sum(axis=0), hidden.T @ error, error.sum(keepdims=True)]
         for p, g, (m, s) in zip(layers, grads, moments):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)

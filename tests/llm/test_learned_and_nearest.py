@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from exposurekit.llm import nearest_neighbours as neighbours
 from exposurekit.llm.nearest_neighbours import nearest_embeddings, nearest_neighbours
-from exposurekit.llm.quality_classifier import document_quality, fold, score_quality
+from exposurekit.llm.quality_classifier import document_quality, document_vectors, fold, score_quality
+from exposurekit.llm.text import TextBlock
 
 
 def test_scores_tell_held_out_labels_apart(spark, data_dir):
@@ -32,6 +33,12 @@ def test_held_out_labels_are_never_used(spark):
     assert score_quality(odd, labels).count() == 4 and score_quality(odd.limit(0), labels).count() == 0
 
 
+def test_words_of_one_form_have_different_vectors():
+    texts = ["good food", "gold fund", "good food", "food good", ""]
+    x = document_vectors(TextBlock.of(pa.array(texts)))
+    assert (x[0] == x[2]).all() and not np.allclose(x[0], x[1]) and not np.allclose(x[0], x[3]) and not x[4].any()
+
+
 def full_search(ids: np.ndarray, x: np.ndarray, query: int, k: int) -> list[int]:
     score = x @ x[list(ids).index(query)]
     order = sorted((-s, i) for s, i in zip(score, ids) if i != query)
