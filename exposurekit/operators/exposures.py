@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposurekit.functions.dates import DateLike, literal_like, lookback_cutoff
@@ -70,6 +70,15 @@ def filter_since(events: DataFrame, since: DateLike = DEFAULTS.since, column: st
     return events.where(F.col(column) >= literal_like(events, column, since))
 
 
+def active_or_recent(
+    active_status: str = DEFAULTS.active_status,
+    lookback_days: int = DEFAULTS.lookback_days,
+    as_of: DateLike | None = None,
+) -> Column:
+    """Whether an experiment's status is ``active_status`` or it was created on or after the cutoff."""
+    return (F.col("status") == F.lit(active_status)) | (F.col("date_created") >= lookback_cutoff(lookback_days, as_of))
+
+
 def filter_active_or_recent(
     experiments: DataFrame,
     active_status: str = DEFAULTS.active_status,
@@ -82,8 +91,7 @@ def filter_active_or_recent(
     non-matching status with a NULL date does not.  Creation dates after
     ``as_of`` count as recent.
     """
-    cutoff = lookback_cutoff(lookback_days, as_of)
-    return experiments.where((F.col("status") == F.lit(active_status)) | (F.col("date_created") >= cutoff))
+    return experiments.where(active_or_recent(active_status, lookback_days, as_of))
 
 
 def active_or_recent_with_cutoff(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from exposurekit.operators.exposures import (
     EXPERIMENT_KEY_PATH,
     EXPOSURE_COLUMNS,
     ExposureParams,
+    active_or_recent,
     exposure_pairs,
-    filter_active_or_recent,
     filter_event_type,
     filter_since,
     keyed_events,
@@ -47,40 +45,38 @@ def identity_resolved(events: DataFrame, experiments: DataFrame, params: Exposur
     return known.select(columns).unionByName(filled.select(columns))
 
 
-def resolve_keys(keys: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Registry rows for each distinct payload ``key``, by the strictest match that finds any.
-
-    A key is looked up as a name, then as an id, then as a name without regard to case and outer white space; ``match`` is
-    'name', 'id' or 'folded'.
-    """
-    found = None
-    sides = {
-        "name": (F.col("key"), F.col("name")),
-        "id": (F.col("key"), F.col("id")),
-        "folded": (fold("key"), fold("name")),
-    }
-    for match, (key, value) in sides.items():
-        registry = experiments.withColumn("_value", value)
-        own = keys.withColumn("_key", key).join(registry, F.col("_key") == F.col("_value")).drop("_key", "_value")
-        own = own.withColumn("match", F.lit(match))
-        found = own if found is None else found.unionByName(own)
-        keys = keys.join(own.select("key").distinct(), "key", "left_anti")
-    return found
+def _candidates(experiments: DataFrame, params: ExposureParams) -> DataFrame:
+    """Registry rows by folded name and by folded id: everything that a payload key with this folded form may mean."""
+    live = F.coalesce(active_or_recent(params.active_status, params.lookback_days, params.as_of), F.lit(False))
+    row = F.struct("id", "name", "status", live.alias("live"))
+    forms = F.explode(F.array(*[F.struct(fold(c).alias("folded"), F.lit(c == "id").alias("by_id")) for c in ("name", "id")]))
+    rows = experiments.select(row.alias("row"), forms.alias("form")).where("form.folded is not null")
+    return rows.groupBy(F.col("form.folded").alias("_folded")).agg(F.collect_list(F.struct("form.by_id", "row.*")).alias("_rows"))
 
 
 def recovered_exposures(events: DataFrame, experiments: DataFrame, params: ExposureParams = DEFAULTS) -> DataFrame:
-    """Exposures, with those whose event type or experiment key is misspelled; each row says how it was matched.
+    """Exposures, with those whose event type or experiment key is misspelled; ``match`` says how the key was matched.
 
-    Keys are resolved once each, and the events then joined to the answers. The rule for live experiments
-    comes last, so an experiment that it drops doesn't make way for a looser match.
+    A key is looked up as a name, then as an id, then as a name without regard to case and outer white space: 'name', 'id' or 'folded'.
+    All that it can mean shares its folded form, so one join finds the candidates and each event picks the strictest match. The rule for live
+    experiments comes last, so an experiment that it drops doesn't make way for a looser match.
     """
     typed = filter_since(events.where(fold("event_type") == params.exposure_type.lower().strip()), params.since)
     exact = (F.col("event_type") == params.exposure_type).alias("exact_type")
-    keyed = keyed_events(typed.withColumn("exact_type", exact), ["exact_type"]).where("_json_key is not null")
-    answers = resolve_keys(keyed.select(F.col("_json_key").alias("key")).distinct(), experiments)
-    live = filter_active_or_recent(answers, params.active_status, params.lookback_days, params.as_of)
-    live = live.select("key", F.col("id").alias("experiment_id"), F.col("name").alias("experiment_name"), "status", "match")
-    return join_dimension(keyed, live, "_json_key", "key").select(*EXPOSURE_COLUMNS, "match", "exact_type")
+    keyed = keyed_events(typed.withColumn("exact_type", exact), ["exact_type"]).withColumn("_key", fold("_json_key"))
+    rows, key = F.col("_rows"), F.col("_json_key")
+    found = {
+        "name": F.filter(rows, lambda r: ~r["by_id"] & (r["name"] == key)),
+        "id": F.filter(rows, lambda r: r["by_id"] & (r["id"] == key)),
+        "folded": F.filter(rows, lambda r: ~r["by_id"]),
+    }
+    best = F.coalesce(*[F.when(F.size(r) > 0, F.struct(F.lit(match).alias("match"), r.alias("rows"))) for match, r in found.items()])
+    joined = join_dimension(keyed, _candidates(experiments, params), "_key", "_folded").withColumn("_best", best)
+    joined = joined.withColumn("_row", F.explode("_best.rows")).where("_row.live")
+    named = joined.withColumns(
+        {"experiment_id": F.col("_row.id"), "experiment_name": F.col("_row.name"), "status": F.col("_row.status"), "match": F.col("_best.match")}
+    )
+    return named.select(*EXPOSURE_COLUMNS, "match", "exact_type")
 
 
 def exposure_changes(
@@ -102,11 +98,8 @@ def exposure_changes(
     def state(refresh: tuple[DateLike, DateLike], tag: str) -> DataFrame:
         bound, as_of = refresh
         registry = snapshot_as_of(experiments, changes, bound)
-        own = replace(params, as_of=as_of)
-        live = filter_active_or_recent(registry, own.active_status, own.lookback_days, own.as_of).select("id", F.lit(True).alias("live"))
-        return registry.select("id", "name").join(live, "id", "left").select(
-            "id", F.col("name").alias(f"name_{tag}"), F.coalesce("live", F.lit(False)).alias(f"live_{tag}"), F.lit(True).alias(f"in_{tag}")
-        )
+        live = F.coalesce(active_or_recent(params.active_status, params.lookback_days, as_of), F.lit(False))
+        return registry.select("id", F.col("name").alias(f"name_{tag}"), live.alias(f"live_{tag}"), F.lit(True).alias(f"in_{tag}"))
 
     both = state(first, "1").join(state(second, "2"), "id", "full").na.fill(False, ["live_1", "live_2", "in_1", "in_2"])
     for tag in "12":
