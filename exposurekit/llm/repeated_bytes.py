@@ -4,9 +4,9 @@ A rolling hash picks triggers in the text: of every 50-byte string, the 16 bytes
 smallest hash. Equal strings therefore have equal triggers, wherever they stand. The 50-byte
 strings that share a trigger form a phrase, and neighbouring phrases overlap, so the phrases
 parse the text without losing a string. Only phrases whose trigger occurs in several documents
-can hold repeats. A piece of text keeps each of them once, since its copies in later documents are repeats for certain.
-The rest is dealt out by trigger; each distinct phrase enters its dictionary once, with its
-first document, and the dictionary's suffixes are put in order to find equal 50-byte beginnings.
+can hold repeats. A task sends a phrase once, since its copies in later documents are repeats for certain.
+The rest is dealt out by trigger, to more buckets the more text there is; each distinct phrase enters its dictionary
+once, with its first document, and the dictionary's suffixes are put in order to find equal 50-byte beginnings.
 The order among different beginnings doesn't matter here, so they are ordered by a 64-bit hash.
 """
 
@@ -27,10 +27,14 @@ LENGTH = 50
 TRIGGER = 16
 #: The trigger filter has two to this power bits (16 MB), whatever the input's size.
 FILTER_POWER = 27
-#: Phrases travel in compressed pieces, one for each bucket and piece of text.
-PACKED = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int32()), ("start", pa.int32()), ("phrase", pa.binary())])
-#: Repeats that a piece of text shows by itself, in bytes of the documents; they travel the same way.
-RANGES = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int32()), ("begin", pa.int32()), ("end", pa.int32())])
+#: Phrases travel in compressed pieces, one for each bucket and piece of text: these rows, then the phrases' bytes.
+#: ``part`` divides a bucket further by trigger.
+PHRASE = np.dtype([("doc_id", "i8"), ("text_hash", "i4"), ("start", "i4"), ("size", "i4"), ("part", "u1")])
+#: Repeats that a task finds by itself, in bytes of the documents; they travel the same way.
+RANGE = np.dtype([("doc_id", "i8"), ("text_hash", "i4"), ("begin", "i4"), ("end", "i4")])
+#: Text for each bucket, and bytes of phrases that are worked on at once.
+BUCKET_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
 PIECE_BYTES = 2 << 20
 
 
@@ -63,19 +67,39 @@ def phrases(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _bucket_power(docs: DataFrame) -> int:
-    """Buckets, as a power of two, for at least one in each shuffle partition."""
+    """Buckets, as a power of two: enough for the text's size, and at least one for each shuffle partition."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(20, max(7, (partitions - 1).bit_length()))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(22, max(7, (partitions - 1).bit_length(), (size // BUCKET_BYTES).bit_length()))
+
+
+class _Lately:
+    """What a task noted for its latest keys, in a table of fixed size where a new key takes the place of an old one."""
+
+    def __init__(self, nothing: int, power: int = 21) -> None:
+        self.nothing, self.mask = nothing, np.uint64(2**power - 1)
+        self.keys, self.notes = np.zeros(2**power, np.uint64), np.full(2**power, nothing, np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        at = (keys & self.mask).astype(np.int64)
+        return np.where(self.keys[at] == keys, self.notes[at], self.nothing)
+
+    def put(self, keys: np.ndarray, notes: np.ndarray) -> None:
+        # Of several keys for one place, the last one keeps both entries.
+        last = len(keys) - 1 - np.unique((keys & self.mask)[::-1], return_index=True)[1]
+        at = (keys[last] & self.mask).astype(np.int64)
+        self.keys[at], self.notes[at] = keys[last], notes[last]
 
 
 def _shared_triggers(docs: DataFrame, power: int) -> np.ndarray:
     """A bit for every range of trigger hashes, set where a trigger occurs in two documents or more.
 
-    Each piece of text sends a trigger once. The filter has a fixed size; the
-    larger the corpus, the more phrases pass it in vain, but none that matters is lost.
+    A task sends a trigger when it first meets it and once more when it meets it again. The filter has a fixed size;
+    the larger the corpus, the more phrases pass it in vain, but none that matters is lost.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = _Lately(0)
         for batch in batches:
             for _, block in text_blocks(batch):
                 trigger, doc, _, _ = phrases(block)
@@ -84,13 +108,16 @@ def _shared_triggers(docs: DataFrame, power: int) -> np.ndarray:
                 first = np.flatnonzero(np.concatenate([[True], trigger[1:] != trigger[:-1]])[: len(trigger)])
                 last = np.append(first[1:], len(trigger))[: len(first)] - 1
                 several, trigger = doc[first] != doc[last], trigger[first]
-                edges = np.searchsorted(trigger >> np.uint64(64 - power), np.arange(2**power + 1, dtype=np.uint64))
-                filled = np.flatnonzero(np.diff(edges))
-                cut = [(trigger[a:b], several[a:b]) for a, b in zip(edges[filled], edges[filled + 1])]
+                before = times.get(trigger)
+                several, trigger = (several | (before == 1))[before < 2], trigger[before < 2]
+                times.put(trigger, 1 + several)
+                bucket = (trigger >> np.uint64(64 - power)).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                cut = [(trigger[a:b], several[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "bucket": pa.array(filled, pa.int32()),
-                        "triggers": pa.array([t.tobytes() for t, _ in cut], pa.binary()),
+                        "bucket": pa.array(bucket[cuts], pa.int32()),
+                        "triggers": pa.array([t[~s].tobytes() for t, s in cut], pa.binary()),
                         "several": pa.array([t[s].tobytes() for t, s in cut], pa.binary()),
                     }
                 )
@@ -127,37 +154,57 @@ def _earliest(ids: np.ndarray, value: np.ndarray) -> np.ndarray:
     return least
 
 
-def _unpacked(group: pa.Table, schema: pa.Schema) -> pa.Table:
-    packed = zip(group["size"].to_pylist(), group["content"])
-    parts = [pa.ipc.read_record_batch(pa.decompress(p.as_buffer(), n, "zstd"), schema) for n, p in packed]
-    return pa.Table.from_batches(parts, schema)
+def _unpacked(group: pa.Table, rows: np.dtype) -> tuple[np.ndarray, bytes]:
+    """The rows of all pieces, and the bytes that follow them."""
+    heads, tails = [np.zeros(0, rows)], []
+    for n, size, content in zip(group["rows"].to_pylist(), group["size"].to_pylist(), group["content"]):
+        piece = pa.decompress(content.as_buffer(), size, "zstd", asbytes=True)
+        heads.append(np.frombuffer(piece, rows, n))
+        tails.append(piece[n * rows.itemsize :])
+    return np.concatenate(heads), b"".join(tails)
 
 
-def _repeated_ranges(group: pa.Table) -> list[np.ndarray]:
+def _whole_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of every phrase, worked out slice by slice."""
+    cuts = np.searchsorted(offsets, np.arange(0, offsets[-1], SLICE_BYTES))
+    hashes = [np.zeros(0, np.uint64)]
+    for a, b in zip(cuts, np.append(cuts[1:], len(offsets) - 1)):
+        own = offsets[a : b + 1] - offsets[a]
+        hashes.append(RangeHash(BYTE_CODES[data[offsets[a] : offsets[b]]])(own[:-1], own[1:]))
+    return np.concatenate(hashes)
+
+
+def _repeated_ranges(phrases: np.ndarray, text: bytes) -> list[np.ndarray]:
     """Document, text, begin and end of the ranges of phrases' 50-byte strings that an earlier document holds."""
-    ids, start = group["doc_id"].to_numpy(), group["start"].to_numpy().astype(np.int64)
-    block = TextBlock.of(group["phrase"].combine_chunks())
-    codes = RangeHash(BYTE_CODES[block.data])
-    earliest = _earliest(ids, codes(block.offsets[:-1], block.offsets[1:]))
-    strings = np.diff(block.offsets) - LENGTH + 1
-    whole = np.flatnonzero(ids > earliest)
-    entry = np.flatnonzero(ids == earliest)
-    row = np.repeat(entry, strings[entry])
-    inner = np.arange(len(row)) - np.repeat(np.cumsum(strings[entry]) - strings[entry], strings[entry])
-    at = block.offsets[row] + inner
-    seen = ids[row] > _earliest(ids[row], codes(at, at + LENGTH))
-    first, last = _runs(seen, row)
-    rows = np.concatenate([whole, row[first]])
-    begin = np.concatenate([start[whole], start[row[first]] + inner[first]])
-    end = np.concatenate([start[whole] + strings[whole], start[row[last]] + inner[last] + 1]) + LENGTH - 1
-    return [ids[rows], group["text_hash"].to_numpy()[rows], begin, end]
+    data, offsets = np.frombuffer(text, np.uint8), np.concatenate([[0], np.cumsum(phrases["size"], dtype=np.int64)])
+    earliest = _earliest(phrases["doc_id"], _whole_hashes(data, offsets))
+    repeated = phrases["doc_id"] > earliest
+    whole, entries = phrases[repeated], np.flatnonzero(~repeated)
+    found = [(whole, whole["start"], whole["start"] + whole["size"])]
+    # Equal strings have equal triggers, so parts of the dictionary can be put in order one after the other.
+    slices = min(256, int(phrases["size"][entries].sum(dtype=np.int64)) // SLICE_BYTES + 1)
+    part = phrases["part"][entries].astype(np.int64) * slices // 256
+    for n in range(slices):
+        own = entries[part == n]
+        strings = phrases["size"][own] - LENGTH + 1
+        row = np.repeat(np.arange(len(own)), strings)
+        inner = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+        texts = TextBlock.of(pa.array([text[a:b] for a, b in zip(offsets[own].tolist(), offsets[own + 1].tolist())], pa.binary()))
+        at = texts.offsets[row] + inner
+        ids = phrases["doc_id"][own][row]
+        seen = ids > _earliest(ids, RangeHash(BYTE_CODES[texts.data])(at, at + LENGTH))
+        first, last = _runs(seen, row)
+        rows = phrases[own[row[first]]]
+        found.append((rows, rows["start"] + inner[first], rows["start"] + inner[last] + LENGTH))
+    rows, begin, end = (np.concatenate(c) for c in zip(*found))
+    return [rows["doc_id"], rows["text_hash"], begin, end]
 
 
 def _repeats(group: pa.Table) -> pa.Table:
     """All repeated ranges of a bucket by document: those found among its phrases, and those that came with it."""
-    known = _unpacked(group.filter(group["known"]), RANGES)
-    found = _repeated_ranges(_unpacked(group.filter(pc.invert(group["known"])), PACKED))
-    ids, text, begin, end = (np.concatenate([c.to_numpy(), f]) for c, f in zip(known.columns, found))
+    known, _ = _unpacked(group.filter(group["known"]), RANGE)
+    found = _repeated_ranges(*_unpacked(group.filter(pc.invert(group["known"])), PHRASE))
+    ids, text, begin, end = (np.concatenate([known[name], f]) for name, f in zip(RANGE.names, found))
     order = np.lexsort((text, ids))
     ids, text, ranges = ids[order], text[order], np.stack([begin, end], 1)[order].astype(np.int32)
     new = np.ones(len(ids), bool)
@@ -167,6 +214,13 @@ def _repeats(group: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids[cuts], "text_hash": text[cuts].astype(np.int32), "ranges": pa.array(packed, pa.binary())})
 
 
+def _table(rows: np.dtype, *columns: np.ndarray) -> np.ndarray:
+    table = np.empty(len(columns[0]), rows)
+    for name, column in zip(rows.names, columns):
+        table[name] = column
+    return table
+
+
 def _text_hashes(block: TextBlock) -> np.ndarray:
     return RangeHash(BYTE_CODES[block.data])(block.offsets[:-1], block.offsets[1:]).astype(np.uint32).view(np.int32)
 
@@ -185,6 +239,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_shared_triggers(named, power))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smallest_id = _Lately(2**63 - 1)
         for batch in batches:
             for rows, block in text_blocks(batch, size=PIECE_BYTES):
                 trigger, doc, first, last = phrases(block)
@@ -195,39 +250,42 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                 bucket = (trigger >> np.uint64(64 - power)).astype(np.int32)
                 ids = rows.column(0).take(pa.array(doc)).cast(pa.int64()).to_numpy()
                 text_hash, start = _text_hashes(block)[doc], first - block.offsets[doc]
-                repeated = ids > _earliest(ids, RangeHash(BYTE_CODES[block.data])(first, last + LENGTH))
+                phrase = RangeHash(BYTE_CODES[block.data])(first, last + LENGTH)
+                repeated = ids > np.minimum(_earliest(ids, phrase), smallest_id.get(phrase))
+                smallest_id.put(phrase[~repeated], ids[~repeated])
                 # Neighbouring phrases whose strings follow each other make one range.
                 apart = np.ones(len(doc), bool)
                 apart[1:] = (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)
                 low, high = _runs(repeated, np.cumsum(apart))
                 end = last[high] + LENGTH - block.offsets[doc[high]]
-                known = pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type, safe=False) for c, f in zip((ids[low], text_hash[low], start[low], end), RANGES)], schema=RANGES
-                )
+                known = _table(RANGE, ids[low], text_hash[low], start[low], end)
                 order = np.flatnonzero(~repeated)
                 order = order[np.argsort(bucket[order], kind="stable")]
                 bucket, data = bucket[order], block.data.tobytes()
+                part = trigger[order] >> np.uint64(56 - power) & np.uint64(255)
+                heads = _table(PHRASE, ids[order], text_hash[order], start[order], (last - first)[order] + LENGTH, part)
                 text = [data[a:b] for a, b in zip(first[order].tolist(), (last[order] + LENGTH).tolist())]
-                columns = [ids[order], text_hash[order], start[order].astype(np.int32), text]
-                whole = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PACKED)], schema=PACKED)
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                parts = [whole.slice(a, b - a).serialize() for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
-                to = bucket[cuts].tolist()
+                ends = np.append(cuts[1:], len(bucket))[: len(cuts)]
+                parts = [heads[a:b].tobytes() + b"".join(text[a:b]) for a, b in zip(cuts, ends)]
+                to, counts = bucket[cuts].tolist(), (ends - cuts).tolist()
                 if len(low):
                     # Any bucket will do; one that follows from the text spreads them.
-                    parts.append(known.serialize())
+                    parts.append(known.tobytes())
                     to.append(int(text_hash[0]) & (2**power - 1))
+                    counts.append(len(known))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(to, pa.int32()),
                         pa.array([i >= len(cuts) for i in range(len(parts))], pa.bool_()),
-                        pa.array([p.size for p in parts], pa.int32()),
+                        pa.array(counts, pa.int32()),
+                        pa.array([len(p) for p in parts], pa.int32()),
                         pa.array([pa.compress(p, "zstd", asbytes=True) for p in parts], pa.binary()),
                     ],
-                    names=["bucket", "known", "size", "content"],
+                    names=["bucket", "known", "rows", "size", "content"],
                 )
 
-    sent = named.mapInArrow(send, "bucket int, known boolean, size int, content binary")
+    sent = named.mapInArrow(send, "bucket int, known boolean, rows int, size int, content binary")
     found = sent.groupBy("bucket").applyInArrow(_repeats, "doc_id long, text_hash int, ranges binary")
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "ranges")).alias("cuts"))
 

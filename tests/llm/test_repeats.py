@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
-from exposurekit.llm import repeated_sentences
+from exposurekit.llm import repeated_bytes, repeated_sentences
 from exposurekit.llm.repeated_bytes import LENGTH, remove_repeated_bytes
 from exposurekit.llm.text import TextBlock
 
@@ -63,6 +64,37 @@ def test_copies_in_one_piece_and_in_several(spark):
         assert got == plain(rows)
 
 
+def test_dictionary_in_slices_gives_the_same_ranges(monkeypatch):
+    rng = random.Random(3)
+    pool = ["".join(rng.choice("ab") for _ in range(70)) for _ in range(40)]
+    texts, phrases = [], np.zeros(600, repeated_bytes.PHRASE)
+    for n in range(len(phrases)):
+        group = rng.randrange(len(pool))
+        begin = rng.randrange(20)
+        texts.append(pool[group][begin : rng.randrange(begin + LENGTH, 71)])
+        phrases[n] = (rng.randrange(90), n, begin, len(texts[-1]), group * 6)
+    found = []
+    for size in (1 << 20, 500):
+        monkeypatch.setattr(repeated_bytes, "SLICE_BYTES", size)
+        ranges = repeated_bytes._repeated_ranges(phrases, "".join(texts).encode())
+        found.append(sorted(zip(*[c.tolist() for c in ranges])))
+    assert found[0] == found[1] and len(found[0]) > 300
+
+
+def test_latest_notes_belong_to_their_keys():
+    rng = np.random.default_rng(4)
+    lately, noted = repeated_bytes._Lately(-1, power=6), {}
+    for _ in range(50):
+        keys = rng.integers(1, 200, 40).astype(np.uint64)
+        got = lately.get(keys)
+        assert all(g in (-1, noted.get(k)) for k, g in zip(keys.tolist(), got.tolist()))
+        keys = np.unique(keys)
+        notes = rng.integers(0, 1000, len(keys))
+        lately.put(keys, notes)
+        noted.update(zip(keys.tolist(), notes.tolist()))
+    assert (lately.get(np.arange(1, 200, dtype=np.uint64)) >= 0).any()
+
+
 def test_rows_without_id_or_sharing_one_stay_whole(spark):
     text = "the same words in every one of these rows, over and over again"
     docs = spark.createDataFrame([(None, text), (None, text), (3, text), (3, text), (3, "x" + text[5:])], "doc_id int, text string")
