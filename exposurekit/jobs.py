@@ -45,9 +45,11 @@ JOBS: dict[str, Job] = {
     "approx_distinct_sessions_per_day": ej.approx_distinct_sessions_per_day,
     "approx_frequent_experiment_keys": ej.approx_frequent_experiment_keys,
     "experiment_scorecard": rs.experiment_scorecard,
+    "segment_scorecard": rs.segment_scorecard,
     "pre_exposure_adjusted_results": rs.pre_exposure_adjusted_results,
     "retention_after_exposure": rs.retention_after_exposure,
     "daily_experiment_monitor": rs.daily_experiment_monitor,
+    "guardrail_alerts": rs.guardrail_alerts,
     "exposure_volume_alerts": rs.exposure_volume_alerts,
     "experiment_interactions": rs.experiment_interactions,
     "planned_split_check": rs.planned_split_check,

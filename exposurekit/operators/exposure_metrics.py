@@ -10,6 +10,8 @@ many tasks before the final count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +58,12 @@ def experiment_exposure_summary(exposures: DataFrame) -> DataFrame:
     )
 
 
-def first_exposure_per_user(exposures: DataFrame) -> DataFrame:
+def first_exposure_per_user(exposures: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each signed-in user's first exposure to each experiment.
 
     The earliest row wins; ties on time go to the smallest variant (NULL
-    after any text), then the smallest session (NULL last).  The choice is a
+    after any text), then the smallest session (NULL last).  Columns named in
+    ``carried`` come from the same row (on a further tie NULL, then the smallest).  The choice is a
     ``min`` over an ordered struct, an ordinary aggregate that Spark combines
     map-side, so no group is ever gathered whole.
     """
@@ -70,6 +73,7 @@ def first_exposure_per_user(exposures: DataFrame) -> DataFrame:
         F.col("variant_id").alias("v"),
         F.col("session_id").isNull().alias("s_null"),
         F.col("session_id").alias("s"),
+        *carried,
     )
     first = (
         exposures.where(F.col("user_id").isNotNull())
@@ -88,6 +92,7 @@ def first_exposure_per_user(exposures: DataFrame) -> DataFrame:
         F.col("_first.s").alias("first_session_id"),
         "exposures",
         "variants",
+        *[F.col(f"_first.{c}") for c in carried],
     )
 
 

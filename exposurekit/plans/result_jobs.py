@@ -8,11 +8,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exposurekit.operators import assignments as asg
 from exposurekit.operators import matching, results
 from exposurekit.operators.exposure_metrics import daily_exposures, first_exposure_per_user
-from exposurekit.operators.exposures import experiment_exposures
+from exposurekit.operators.exposures import experiment_exposures, exposure_pairs
 from exposurekit.plans.exposure_jobs import PARAMS
 from exposurekit.plans.tables import (
     event_log,
@@ -41,6 +42,15 @@ def experiment_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return results.scorecard(_firsts(spark, source_dir), event_log(spark, source_dir), registry)
 
 
+def segment_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How variants moved purchases within client platforms and releases, corrected for looking at many of them."""
+    events, registry = event_log(spark, source_dir), experiment_registry(spark, source_dir)
+    pairs = exposure_pairs(events, registry, PARAMS, event_columns=["platform", "app_version"])
+    pairs = pairs.withColumn("platform", F.lower("platform")).withColumn("release", F.substring_index("app_version", ".", 2))
+    segments = ("platform", "release")
+    return results.segment_scorecard(first_exposure_per_user(pairs, segments), events, registry, segments)
+
+
 def pre_exposure_adjusted_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases per variant, with the part removed that behavior before the exposure explains."""
     return results.pre_exposure_adjusted(_firsts(spark, source_dir), event_log(spark, source_dir))
@@ -57,6 +67,12 @@ def daily_experiment_monitor(spark: SparkSession, source_dir: str, last_day: str
     return results.daily_monitor(_firsts(spark, source_dir), event_log(spark, source_dir), registry, last_day)
 
 
+def guardrail_alerts(spark: SparkSession, source_dir: str, last_day: str = "2025-03-31") -> DataFrame:
+    """Variants that lower checkouts, purchases or page views, with the day since when this is certain."""
+    registry = experiment_registry(spark, source_dir)
+    return results.guardrails(_firsts(spark, source_dir), event_log(spark, source_dir), registry, last_day)
+
+
 def exposure_volume_alerts(spark: SparkSession, source_dir: str, last_day: str = "2025-03-31") -> DataFrame:
     """Days on which an experiment's exposures broke off or surged against its own recent past."""
     return results.volume_alerts(daily_exposures(_exposures(spark, source_dir)), last_day)

@@ -96,6 +96,63 @@ SELECT experiment_id, variant_id, day, users, converted, rate, lift, lift_low, l
        bool_or(coalesce(lift_low > 0 OR lift_high < 0, false)) OVER (PARTITION BY experiment_id, variant_id ORDER BY day) AS decided
 FROM bounds"""
 
+GUARDRAIL_ALERTS_SQL = f"""WITH {_USERS}, reached AS (
+  SELECT u.experiment_id, u.variant_id, m.metric, u.user_id, CAST(u.t AS DATE) AS joined, CAST(min(o.event_time) AS DATE) AS converted
+  FROM users u CROSS JOIN (SELECT unnest(['checkout:start', 'purchase', 'page:view']) AS metric) m
+  LEFT JOIN once o ON o.user_id = u.user_id AND o.event_type = m.metric AND o.event_time >= u.t
+  GROUP BY ALL
+), grid AS (
+  SELECT experiment_id, variant_id, metric, CAST(unnest(range(min(joined), DATE '2025-04-01', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM reached GROUP BY experiment_id, variant_id, metric
+), stats AS (
+  SELECT g.*, count(*) FILTER (WHERE b.joined <= g.day) AS users, count(*) FILTER (WHERE b.converted <= g.day) AS converted
+  FROM grid g JOIN reached b USING (experiment_id, variant_id, metric) GROUP BY ALL
+), compared AS (
+  SELECT s.*, s.converted / s.users AS rate, s.converted / s.users - b.converted / b.users AS lift,
+         (s.converted + b.converted) / (s.users + b.users) AS p, 1 / s.users + 1 / b.users AS parts
+  FROM stats s JOIN baselines r USING (experiment_id)
+  JOIN stats b ON b.experiment_id = s.experiment_id AND b.metric = s.metric AND b.day = s.day
+              AND b.variant_id = r.baseline AND b.variant_id <> s.variant_id
+), spread AS (SELECT *, nullif(p * (1 - p) * parts, 0) AS v FROM compared
+), margins AS (SELECT *, sqrt(v * (v + 0.001) / 0.001 * ln((v + 0.001) / (v * 0.05 * 0.05))) AS margin FROM spread
+), variants AS (
+  SELECT experiment_id, variant_id, metric, max(day) AS day, min(day) FILTER (WHERE lift + margin < 0) AS worse_since,
+         min(day) FILTER (WHERE lift - margin > -0.05) AS safe_since
+  FROM margins GROUP BY ALL
+)
+SELECT experiment_id, variant_id, metric, users, rate, lift, lift - margin AS lift_low, lift + margin AS lift_high,
+       CASE WHEN worse_since IS NOT NULL THEN 'worse' WHEN safe_since IS NOT NULL THEN 'safe' ELSE 'open' END AS status,
+       worse_since, safe_since
+FROM variants JOIN margins USING (experiment_id, variant_id, metric, day)"""
+
+#: All columns but the p-values, for which DuckDB has no function.
+SEGMENT_SCORECARD_SQL = f"""WITH {_USERS}, segmented AS (
+  SELECT experiment_id, user_id, variant_id, exposure_time AS t, lower(platform) AS platform,
+         array_to_string(string_split(app_version, '.')[1:2], '.') AS release
+  FROM x WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY exposure_time, variant_id NULLS LAST,
+                             session_id NULLS LAST, lower(platform) NULLS FIRST, release NULLS FIRST) = 1
+), valued AS (
+  SELECT s.experiment_id, s.variant_id, s.platform, s.release, s.user_id, count(DISTINCT o.event_id) AS value
+  FROM segmented s LEFT JOIN once o ON o.user_id = s.user_id AND o.event_type = 'purchase' AND o.event_time >= s.t
+  WHERE s.variant_id IS NOT NULL GROUP BY ALL
+), parts AS (
+  SELECT experiment_id, variant_id, 'platform' AS dimension, platform AS segment, value FROM valued
+  UNION ALL SELECT experiment_id, variant_id, 'release', release, value FROM valued
+), stats AS (
+  SELECT experiment_id, dimension, segment, variant_id, count(*) AS users, avg(value) AS mean,
+         CASE WHEN count(*) > 1 THEN var_samp(value) / count(*) END AS error
+  FROM parts GROUP BY ALL
+), compared AS (
+  SELECT s.* EXCLUDE (error), s.mean - b.mean AS lift, s.error + b.error AS error
+  FROM stats s LEFT JOIN baselines r USING (experiment_id)
+  LEFT JOIN stats b ON b.experiment_id = s.experiment_id AND b.dimension = s.dimension AND b.segment IS NOT DISTINCT FROM s.segment
+                   AND b.variant_id = r.baseline AND b.variant_id <> s.variant_id
+)
+SELECT experiment_id, dimension, segment, variant_id, users, mean, lift, lift - 1.96 * sqrt(error) AS lift_low,
+       lift + 1.96 * sqrt(error) AS lift_high, CASE WHEN error > 0 THEN lift * lift / error END AS chi_square
+FROM compared"""
+
 EXPOSURE_VOLUME_ALERTS_SQL = f"""WITH {_PAIRS}, daily AS (
   SELECT experiment_id, CAST(exposure_time AS DATE) AS day, count(*) AS n FROM x
   WHERE CAST(exposure_time AS DATE) <= DATE '2025-03-31' GROUP BY ALL

@@ -33,7 +33,7 @@ _PAIRS = rf"""ev AS (
 ), x AS (
   SELECT live.id AS experiment_id, live.name AS experiment_name, live.status AS status,
          ev.session_id, ev.user_id, json_extract_string(ev.payload, '$.variant_id') AS variant_id,
-         ev.event_time AS exposure_time, ev.event_id, ev.platform, ev.ingested_at,
+         ev.event_time AS exposure_time, ev.event_id, ev.platform, ev.app_version, ev.ingested_at,
          live.date_created, live.variants
   FROM ev JOIN live ON live.name = json_extract_string(ev.payload, '$.experiment_id')
 )"""

@@ -15,6 +15,8 @@ CASES = {
     "pre_exposure_adjusted_results": (jobs.pre_exposure_adjusted_results, sql.PRE_EXPOSURE_ADJUSTED_RESULTS_SQL),
     "retention_after_exposure": (jobs.retention_after_exposure, sql.RETENTION_AFTER_EXPOSURE_SQL),
     "daily_experiment_monitor": (jobs.daily_experiment_monitor, sql.DAILY_EXPERIMENT_MONITOR_SQL),
+    "guardrail_alerts": (jobs.guardrail_alerts, sql.GUARDRAIL_ALERTS_SQL),
+    "segment_scorecard": (lambda *a: jobs.segment_scorecard(*a).drop("p_value", "adjusted_p_value"), sql.SEGMENT_SCORECARD_SQL),
     "exposure_volume_alerts": (jobs.exposure_volume_alerts, sql.EXPOSURE_VOLUME_ALERTS_SQL),
     "experiment_interactions": (jobs.experiment_interactions, sql.EXPERIMENT_INTERACTIONS_SQL),
     "assignment_exposure_audit": (jobs.assignment_exposure_audit, sql.ASSIGNMENT_EXPOSURE_AUDIT_SQL),
