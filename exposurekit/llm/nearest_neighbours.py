@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by largest inner product, over balanced posting lists.
 
 Vectors are dealt to lists around centroids; those near a border go to several. The centroids are few enough to
-hold in memory and are searched over a neighbour graph. A query reads the lists with the nearest centroids, as many
-as it takes for a sample of queries to find nearly all that a full search finds.
+hold in memory and are searched over a neighbour graph. A query reads the lists whose centroids are not much farther
+than its nearest one; how much follows from what a full search finds for a sample of queries.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ LIST_ROWS = 500
 MAX_LISTS = 2048
 COPIES = 4
 BORDER = 1.05
-#: Lists that the search over the graph follows at once, and the fewest that a query reads.
+#: Centroids that the search over the graph follows at once, to begin with.
 WIDTH = 48
 #: The share of their true neighbours that the sampled queries must find, and how many are sampled.
-RECALL = 0.95
+RECALL = 0.97
 PROBES = 256
 DEGREE = 16
 PART_ROWS = 4096
@@ -64,27 +64,50 @@ class CentroidGraph:
         self.links = np.argsort(near, axis=1, kind="stable")[:, : DEGREE + 1]
         self.entries = np.unique(np.linspace(0, len(centroids) - 1, WIDTH).astype(int))
 
-    def search(self, x: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row and list for the lists within ``ratio`` of each row's nearest centroid, ``most`` at most."""
-        found = np.tile(self.entries, (len(x), 1))
-        width = min(WIDTH, len(self.centroids))
+    def distances(self, x: np.ndarray) -> np.ndarray:
+        """From every row to every centroid."""
+        square = (x**2).sum(axis=1)[:, None] + (self.centroids**2).sum(axis=1) - 2 * x @ self.centroids.T
+        return np.sqrt(np.maximum(square, 0))
+
+    def _nearest(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest centroids that following links finds, and their distances; infinite ones are padding."""
+        if width == len(self.centroids):
+            far = self.distances(x)
+            order = np.argsort(far, axis=1, kind="stable")
+            return order, np.take_along_axis(far, order, 1)
+        found, last = np.tile(self.entries, (len(x), 1)), None
         while True:
             ids = np.sort(np.concatenate([found, self.links[found].reshape(len(x), -1)], axis=1), axis=1)
             far = ((self.centroids[ids] - x[:, None]) ** 2).sum(axis=2)
             far[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
             order = np.argsort(far, axis=1, kind="stable")[:, :width]
-            better, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
-            if better.shape == found.shape and (better == found).all():
-                break
-            found = better
-        near = np.sqrt(far) <= ratio * np.sqrt(far[:, :1]) + 1e-12
-        near[:, most:] = False
-        row, place = np.nonzero(near & np.isfinite(far))
-        return row, found[row, place]
-
-    def ranked(self, x: np.ndarray) -> np.ndarray:
-        """All lists for each row, nearest centroid first."""
-        return np.argsort((self.centroids**2).sum(axis=1) - 2 * x @ self.centroids.T, axis=1, kind="stable")
+            found, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
+            if last is not None and np.array_equal(far, last):
+                return found, np.sqrt(far)
+            last = far
+
+    def search(self, x: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Row and list for the lists within ``ratio`` of each row's nearest centroid, ``most`` at most.
+
+        Rows for which all that was found lies within the ratio are searched again, twice as wide.
+        """
+        rest, width, found = np.arange(len(x)), min(WIDTH, len(self.centroids)), []
+        while len(rest):
+            wider = []
+            step = max(1, 256 * WIDTH // width)
+            for start in range(0, len(rest), step):
+                rows = rest[start : start + step]
+                ids, far = self._nearest(x[rows], width)
+                near = (far <= ratio * far[:, :1] + 1e-12) & np.isfinite(far)
+                if most is not None:
+                    near[:, most:] = False
+                open_ = near[:, -1] & (width < len(self.centroids))
+                row, place = np.nonzero(near & ~open_[:, None])
+                found.append((rows[row], ids[row, place]))
+                wider.append(rows[open_])
+            rest, width = np.concatenate(wider), min(2 * width, len(self.centroids))
+        row, lists = (np.concatenate(c) for c in zip(*found))
+        return row, lists
 
 
 def _usable(vector: str) -> Column:
@@ -109,16 +132,16 @@ def _asking(x: np.ndarray, norm: float) -> np.ndarray:
     return np.column_stack([x * np.sqrt(norm / (x**2).sum(axis=1))[:, None], np.zeros(len(x))])
 
 
-def _lists_to_read(base: DataFrame, probes: pa.Table, ranked: np.ndarray, k: int) -> int:
-    """How many lists, nearest first, hold the wanted share of the probes' ``k`` true neighbours.
+def _ratio_to_read(base: DataFrame, probes: pa.Table, far: np.ndarray, k: int) -> float:
+    """How much farther than the nearest centroid lists may lie, to hold the wanted share of the probes' ``k`` true neighbours.
 
     ``base`` has every vector with each of its lists, and all of it is compared with the probes.
     """
-    depth = np.argsort(ranked, axis=1).astype(np.int32)
-    shared = base.sparkSession.sparkContext.broadcast((probes["vec_id"].to_numpy(), _matrix(probes["x"]), depth))
+    ratio = far / np.maximum(far.min(axis=1), 1e-30)[:, None]
+    shared = base.sparkSession.sparkContext.broadcast((probes["vec_id"].to_numpy(), _matrix(probes["x"]), ratio))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, asked, depth = shared.value
+        names, asked, ratio = shared.value
         for batch in batches:
             ids, place = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy()
             score = asked @ _matrix(batch.column(1)).T
@@ -126,16 +149,17 @@ def _lists_to_read(base: DataFrame, probes: pa.Table, ranked: np.ndarray, k: int
             most = min(k * COPIES, len(ids))
             best = np.argpartition(-score, most - 1, axis=1)[:, :most]
             row, at = np.repeat(np.arange(len(names)), most), best.reshape(-1)
-            columns = [pa.array(row), batch.column(0).take(pa.array(at)), pa.array(score[row, at]), pa.array(depth[row, place[at]])]
-            yield pa.RecordBatch.from_arrays(columns, names=["probe", "id", "score", "depth"]).filter(pa.array(score[row, at] > -np.inf))
+            columns = [pa.array(row), batch.column(0).take(pa.array(at)), pa.array(score[row, at]), pa.array(ratio[row, place[at]])]
+            yield pa.RecordBatch.from_arrays(columns, names=["probe", "id", "score", "ratio"]).filter(pa.array(score[row, at] > -np.inf))
 
     kind = base.schema["id"].dataType.simpleString()
-    found = base.select("id", "x", "list").mapInArrow(search, f"probe long, id {kind}, score double, depth int")
-    found = found.groupBy("probe", "id").agg(F.max("score").alias("score"), F.min("depth").alias("depth"))
+    found = base.select("id", "x", "list").mapInArrow(search, f"probe long, id {kind}, score double, ratio double")
+    found = found.groupBy("probe", "id").agg(F.max("score").alias("score"), F.min("ratio").alias("ratio"))
     order = Window.partitionBy("probe").orderBy(F.desc("score"), "id")
     found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    needed = np.sort(found.select("depth").toArrow()["depth"].to_numpy())
-    return int(needed[int(np.ceil(RECALL * len(needed))) - 1]) + 1 if len(needed) else 1
+    needed = np.sort(found.select("ratio").toArrow()["ratio"].to_numpy())
+    # A little more than the ratio itself, for the last bits of distances that are worked out in another way.
+    return float(needed[int(np.ceil(RECALL * len(needed))) - 1]) * (1 + 1e-9) if len(needed) else 1.0
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
@@ -145,8 +169,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     the inner product in double precision; equal ones are ranked by smaller vec_id, and a query never finds its own id.
     Vectors that are null, all zero or hold a null or non-finite component take no part, nor do those without an id or
     with another dimension than most; a repeated id counts once. Only the centroids are fitted to a sample, of
-    20,000 vectors; every vector is indexed. The lists read by a query are at least 48, and more where a full search
-    for 256 of the queries shows that these hold less than 95 % of the true neighbours.
+    20,000 vectors; every vector is indexed. A query reads all lists within a ratio of the distance to its nearest centroid.
+    A full search for 256 of the queries sets the ratio so that these lists hold 97 % of the true neighbours.
     """
     spark, kind = vectors.sparkSession, id_type(vectors, "vec_id")
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), F.coalesce(queries, F.lit(False)).alias("asks"))
@@ -162,28 +186,25 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     lists = min(MAX_LISTS, max(1, sizes["count"] // LIST_ROWS))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(_lifted(_matrix(sample["x"]), norm), lists)))
 
-    def deal(batches: Iterator[pa.RecordBatch], read: int) -> Iterator[pa.RecordBatch]:
-        step = max(1, 256 * WIDTH // max(read, WIDTH))
+    def deal(batches: Iterator[pa.RecordBatch], ratio: float | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                rows = batch.slice(start, step)
+            for start in range(0, batch.num_rows, 256):
+                rows = batch.slice(start, 256)
                 x = _matrix(rows.column(1))
-                if read:
-                    place = graph.value.ranked(_asking(x, norm))[:, :read]
-                    row, place = np.repeat(np.arange(len(x)), place.shape[1]), place.reshape(-1)
-                else:
+                if ratio is None:
                     row, place = graph.value.search(_lifted(x, norm), BORDER, COPIES)
-                own = rows.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*own.columns[:2], pa.array(place)], names=["id", "x", "list"])
+                else:
+                    row, place = graph.value.search(_asking(x, norm), ratio)
+                for part in range(0, len(row), 256 * WIDTH):
+                    own = rows.take(pa.array(row[part : part + 256 * WIDTH]))
+                    lists = pa.array(place[part : part + 256 * WIDTH])
+                    yield pa.RecordBatch.from_arrays([*own.columns[:2], lists], names=["id", "x", "list"])
 
     dealt = f"id {kind}, x array<double>, list long"
-    base = kept(usable.select("vec_id", "x").mapInArrow(lambda b: deal(b, 0), dealt), "nearest-neighbours")
-    read = min(WIDTH, len(graph.value.centroids))
-    if read < len(graph.value.centroids):
-        probes = usable.where("asks").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("vec_id", "x").toArrow()
-        if len(probes):
-            read = max(read, _lists_to_read(base, probes, graph.value.ranked(_asking(_matrix(probes["x"]), norm)), k))
-    asked = usable.where("asks").select("vec_id", "x").mapInArrow(lambda b: deal(b, read), dealt)
+    base = kept(usable.select("vec_id", "x").mapInArrow(deal, dealt), "nearest-neighbours")
+    probes = usable.where("asks").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("vec_id", "x").toArrow()
+    ratio = _ratio_to_read(base, probes, graph.value.distances(_asking(_matrix(probes["x"]), norm)), k) if len(probes) else 1.0
+    asked = usable.where("asks").select("vec_id", "x").mapInArrow(lambda b: deal(b, ratio), dealt)
     asked = kept(asked, "nearest-neighbours")
     # Long lists and lists that many queries read are cut into parts, and every pair of parts meets in a group of its own.
     parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
