@@ -71,9 +71,10 @@ class CentroidGraph:
 
     def _nearest(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids that following links finds, and their distances; infinite ones are padding."""
-        if width == len(self.centroids):
+        if len(self.centroids) <= width * (DEGREE + 1):
+            # One step along the links would compare as many.
             far = self.distances(x)
-            order = np.argsort(far, axis=1, kind="stable")
+            order = np.argsort(far, axis=1, kind="stable")[:, :width]
             return order, np.take_along_axis(far, order, 1)
         found, last = np.tile(self.entries, (len(x), 1)), None
         while True:
