@@ -23,10 +23,10 @@ LIST_ROWS = 500
 MAX_LISTS = 2048
 COPIES = 4
 BORDER = 1.05
-#: Centroids that the search over the graph follows at once, to begin with.
+#: Centroids that the search over the graph follows at once, to begin with, and the fewest lists that a query reads.
 WIDTH = 48
 #: The share of their true neighbours that the sampled queries must find, and how many are sampled.
-RECALL = 0.97
+RECALL = 0.95
 PROBES = 256
 DEGREE = 16
 PART_ROWS = 4096
@@ -88,8 +88,9 @@ class CentroidGraph:
             last = far
 
     def search(self, x: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Row and list for the lists within ``ratio`` of each row's nearest centroid, ``most`` at most.
+        """Row and list for the lists within ``ratio`` of each row's nearest centroid.
 
+        Of these the nearest ``most`` count; without it all do, and so do the first ones found, however far.
         Rows for which all that was found lies within the ratio are searched again, twice as wide.
         """
         rest, width, found = np.arange(len(x)), min(WIDTH, len(self.centroids)), []
@@ -103,6 +104,8 @@ class CentroidGraph:
                 if most is not None:
                     near[:, most:] = False
                 open_ = near[:, -1] & (width < len(self.centroids))
+                if most is None:
+                    near[:, :WIDTH] = np.isfinite(far[:, :WIDTH])
                 row, place = np.nonzero(near & ~open_[:, None])
                 found.append((rows[row], ids[row, place]))
                 wider.append(rows[open_])
@@ -170,8 +173,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     the inner product in double precision; equal ones are ranked by smaller vec_id, and a query never finds its own id.
     Vectors that are null, all zero or hold a null or non-finite component take no part, nor do those without an id or
     with another dimension than most; a repeated id counts once. Only the centroids are fitted to a sample, of
-    20,000 vectors; every vector is indexed. A query reads all lists within a ratio of the distance to its nearest centroid.
-    A full search for 256 of the queries sets the ratio so that these lists hold 97 % of the true neighbours.
+    20,000 vectors; every vector is indexed. A query reads all lists within a ratio of the distance to its nearest centroid,
+    and 48 at least. A full search for 256 of the queries sets the ratio so that it takes in 95 % of the true neighbours.
     """
     spark, kind = vectors.sparkSession, id_type(vectors, "vec_id")
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), F.coalesce(queries, F.lit(False)).alias("asks"))
