Nearest neighbours: pick the best scores of a list without sorting all of them

Symptom: nearest_neighbours spent most of its Python time on comparing queries with the vectors of a list.
Evidence: every score of a list was sorted, about 1,900 for each query and list, to keep the first 20; the comparing stage took 11 s of task time.
Fix: find the 20th largest score by partial selection and keep what reaches it; of equal scores at the edge the smallest ids stay, as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 361 -> 192 s, shuffle 0.39 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 12629 -> 5226 s, shuffle 33.85 -> 30.13 GB, spill 1.55 -> 0.07 GB, read 3.22 -> 1.72 GB, longest task 203 -> 52 s, peak JVM execution memory of a task 1019 -> 960 MB; with hot keys, at 0.6 GB of input CPU 168 -> 218 s, shuffle 0.24 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -136,6 +136,17 @@ def _asking(x: np.ndarray, norm: float) -> np.ndarray:
     return np.column_stack([x * np.sqrt(norm / (x**2).sum(axis=1))[:, None], np.zeros(len(x))])
 
 
+def _best(score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``k`` largest scores above minus infinity; of equal ones the first columns count."""
+    most = min(k, score.shape[1])
+    edge = -np.partition(-score, most - 1, axis=1)[:, most - 1, None]
+    best = (score >= edge) & (score > -np.inf)
+    for row in np.flatnonzero(np.count_nonzero(best, axis=1) > most):
+        equal = np.flatnonzero(score[row] == edge[row])
+        best[row, equal[most - np.count_nonzero(score[row] > edge[row]) :]] = False
+    return np.nonzero(best)
+
+
 def _ratio_to_read(base: DataFrame, probes: pa.Table, far: np.ndarray, k: int) -> float:
     """How much farther than the nearest centroid lists may lie, to hold the wanted share of the probes' ``k`` true neighbours.
 
@@ -228,10 +239,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
             names = asking[start : start + 256]
             score = _matrix(asked["x"].slice(start, 256)) @ x.T
             score[names[:, None] == ids] = -np.inf
-            best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-            value = np.take_along_axis(score, best, 1)
-            row, place = np.nonzero(value > -np.inf)
-            out.append((names[row], ids[best[row, place]], value[row, place]))
+            row, place = _best(score, k)
+            out.append((names[row], ids[place], score[row, place]))
         query, vec, score = map(np.concatenate, zip(*out))
         return pa.table({"query_id": query, "vec_id": vec, "score": score})
 

@@ -81,3 +81,14 @@ def test_very_many_equal_vectors(spark):
     same = spark.range(9000).select(F.col("id").alias("vec_id"), F.array(F.lit(0.6), F.lit(0.8)).alias("embedding"))
     got = nearest_neighbours(same, F.col("vec_id") == 40, 20).orderBy("rank").collect()
     assert [r["vec_id"] for r in got] == list(range(20))
+
+
+def test_best_scores_are_those_of_a_full_sort():
+    scores = np.random.default_rng(5).integers(0, 12, size=(200, 50)).astype(float)
+    scores[scores == 0] = -np.inf
+    scores[0], scores[1], scores[2] = 1.0, -np.inf, np.arange(50)
+    for k in (1, 7, 50, 60):
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        expected = {(r, c) for r, columns in enumerate(order) for c in columns if scores[r, c] > -np.inf}
+        row, column = neighbours._best(scores, k)
+        assert len(row) == len(expected) and set(zip(row, column)) == expected
