Nearest neighbours: move each vector once between steps instead of once for each of its lists

Symptom: after comparing got cheaper, most of what nearest_neighbours cost was copying vectors between steps.
Evidence: 51,282 vectors were kept as 191,506 rows and 2,565 queries as 136,304, all widened to double precision, and the source was read six times.
Fix: keep a vector once with the numbers of its lists and in its own precision, repeat it only where lists are compared, and take the queries from the kept table; the source is read three times.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 361 -> 192 s, shuffle 0.39 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 12629 -> 5226 s, shuffle 33.85 -> 30.13 GB, spill 1.55 -> 0.07 GB, read 3.22 -> 1.72 GB, longest task 203 -> 52 s, peak JVM execution memory of a task 1019 -> 960 MB; with hot keys, at 0.6 GB of input CPU 168 -> 218 s, shuffle 0.24 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -150,25 +151,30 @@ def _best(score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 def _ratio_to_read(base: DataFrame, probes: pa.Table, far: np.ndarray, k: int) -> float:
     """How much farther than the nearest centroid lists may lie, to hold the wanted share of the probes' ``k`` true neighbours.
 
-    ``base`` has every vector with each of its lists, and all of it is compared with the probes.
+    ``base`` has every vector with its lists, and all of it is compared with the probes.
     """
     ratio = far / np.maximum(far.min(axis=1), 1e-30)[:, None]
-    shared = base.sparkSession.sparkContext.broadcast((probes["vec_id"].to_numpy(), _matrix(probes["x"]), ratio))
+    shared = base.sparkSession.sparkContext.broadcast((probes["id"].to_numpy(), _matrix(probes["x"]), ratio))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, asked, ratio = shared.value
         for batch in batches:
-            ids, place = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy()
+            if not len(batch):
+                continue
+            ids, first = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_index=True)
+            batch = batch.take(pa.array(first))
             score = asked @ _matrix(batch.column(1)).T
             score[names[:, None] == ids] = -np.inf
-            most = min(k * COPIES, len(ids))
-            best = np.argpartition(-score, most - 1, axis=1)[:, :most]
-            row, at = np.repeat(np.arange(len(names)), most), best.reshape(-1)
-            columns = [pa.array(row), batch.column(0).take(pa.array(at)), pa.array(score[row, at]), pa.array(ratio[row, place[at]])]
-            yield pa.RecordBatch.from_arrays(columns, names=["probe", "id", "score", "ratio"]).filter(pa.array(score[row, at] > -np.inf))
+            row, at = _best(score, k)
+            # One row for each list of a vector found.
+            lists = batch.column(2).take(pa.array(at))
+            pair = pc.list_parent_indices(lists).to_numpy()
+            row, at = row[pair], at[pair]
+            columns = [row, batch.column(0).take(pa.array(at)), score[row, at], ratio[row, lists.flatten().to_numpy()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["probe", "id", "score", "ratio"])
 
     kind = base.schema["id"].dataType.simpleString()
-    found = base.select("id", "x", "list").mapInArrow(search, f"probe long, id {kind}, score double, ratio double")
+    found = base.select("id", "x", "lists").mapInArrow(search, f"probe long, id {kind}, score double, ratio double")
     found = found.groupBy("probe", "id").agg(F.max("score").alias("score"), F.min("ratio").alias("ratio"))
     order = Window.partitionBy("probe").orderBy(F.desc("score"), "id")
     found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -188,16 +194,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     and 48 at least. A full search for 256 of the queries sets the ratio so that it takes in 95 % of the true neighbours.
     """
     spark, kind = vectors.sparkSession, id_type(vectors, "vec_id")
-    usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    usable = usable.where(F.col("vec_id").isNotNull() & _usable("x"))
-    sizes = usable.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    # Single precision stays as it is until it is compared, to move half as much.
+    width = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    usable = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").cast(width).alias("x"), F.coalesce(queries, F.lit(False)).alias("asks"))
+    usable = usable.where(F.col("id").isNotNull() & _usable("x"))
+    square = F.aggregate(F.col("x").cast("array<double>"), F.lit(0.0), lambda total, v: total + v * v)
+    sizes = usable.groupBy(F.size("x").alias("size")).agg(F.count("*").alias("count"), F.max(square).alias("norm"))
+    sizes = sizes.orderBy(F.desc("count"), "size").first()
     schema = f"query_id {kind}, rank int, vec_id {kind}, score double"
     if sizes is None:
         return spark.createDataFrame([], schema)
     usable = usable.where(F.size("x") == sizes["size"])
-    square = F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v)
-    norm = usable.agg(F.max(square)).first()[0]
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("x").toArrow()
+    norm = sizes["norm"]
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("x").toArrow()
     lists = min(MAX_LISTS, max(1, sizes["count"] // LIST_ROWS))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(_lifted(_matrix(sample["x"]), norm), lists)))
 
@@ -210,24 +219,25 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
                     row, place = graph.value.search(_lifted(x, norm), BORDER, COPIES)
                 else:
                     row, place = graph.value.search(_asking(x, norm), ratio)
-                for part in range(0, len(row), 256 * WIDTH):
-                    own = rows.take(pa.array(row[part : part + 256 * WIDTH]))
-                    lists = pa.array(place[part : part + 256 * WIDTH])
-                    yield pa.RecordBatch.from_arrays([*own.columns[:2], lists], names=["id", "x", "list"])
-
-    dealt = f"id {kind}, x array<double>, list long"
-    base = kept(usable.select("vec_id", "x").mapInArrow(deal, dealt), "nearest-neighbours")
-    probes = usable.where("asks").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("vec_id", "x").toArrow()
+                order = np.argsort(row, kind="stable")
+                ends = np.searchsorted(row[order], np.arange(len(x) + 1))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place[order]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, "lists"])
+
+    base = kept(usable.mapInArrow(deal, f"id {kind}, x {width}, asks boolean, lists array<long>"), "nearest-neighbours")
+    asking = base.where("asks").select("id", "x")
+    probes = asking.orderBy(F.xxhash64("id"), "id").limit(PROBES).toArrow()
     ratio = _ratio_to_read(base, probes, graph.value.distances(_asking(_matrix(probes["x"]), norm)), k) if len(probes) else 1.0
-    asked = usable.where("asks").select("vec_id", "x").mapInArrow(lambda b: deal(b, ratio), dealt)
+    asked = asking.mapInArrow(lambda b: deal(b, ratio), f"id {kind}, x {width}, lists array<long>")
     asked = kept(asked, "nearest-neighbours")
     # Long lists and lists that many queries read are cut into parts, and every pair of parts meets in a group of its own.
-    parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
+    parts = lambda rows, name: rows.select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
     counts = kept(parts(base, "rows").join(parts(asked, "asks"), "list"), "nearest-neighbours")
     part = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    base = base.join(counts, "list").select("list", part("rows").alias("i"), every("asks").alias("j"), "id", "x")
-    asked = asked.join(counts, "list").select("list", every("rows").alias("i"), part("asks").alias("j"), "id", "x")
+    in_lists = lambda rows: rows.select("id", "x", F.explode("lists").alias("list")).join(counts, "list")
+    base = in_lists(base).select("list", part("rows").alias("i"), every("asks").alias("j"), "id", "x")
+    asked = in_lists(asked).select("list", every("rows").alias("i"), part("asks").alias("j"), "id", "x")
 
     def compare(asked: pa.Table, base: pa.Table) -> pa.Table:
         if not len(asked) or not len(base):

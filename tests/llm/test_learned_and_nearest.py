@@ -92,3 +92,16 @@ def test_best_scores_are_those_of_a_full_sort():
         expected = {(r, c) for r, columns in enumerate(order) for c in columns if scores[r, c] > -np.inf}
         row, column = neighbours._best(scores, k)
         assert len(row) == len(expected) and set(zip(row, column)) == expected
+
+
+def test_every_vector_is_kept_once_with_its_lists(spark, monkeypatch):
+    tables, keep = [], neighbours.kept
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 40)
+    monkeypatch.setattr(neighbours, "kept", lambda df, job: tables.append(keep(df, job)) or tables[-1])
+    x = np.random.default_rng(7).normal(size=(600, 8))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))}))
+    once = nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5).orderBy("query_id", "rank").collect()
+    assert [t.count() for t in tables[:2]] == [600, 12]
+    assert [r.vec_id for r in once] == [v for q in range(0, 600, 50) for v in full_search(range(600), x, q, 5)]
+    twice = nearest_neighbours(vectors.union(vectors), F.col("vec_id") % 50 == 0, 5).orderBy("query_id", "rank").collect()
+    assert [r[:3] for r in twice] == [r[:3] for r in once]
