payload_key_inventory: read payloads with one JSON decoder a batch and return their keys as a map

Symptom: payload_key_inventory spent 90 % of its CPU time in Python, far more than reading the JSON takes.
Evidence: every payload made a new decoder, which took twice as long as decoding it, and each key went back as a structure of its own that Spark rebuilt in Python.
Fix: make the decoder once for each batch and return a map from key to "always null", which needs no rebuilding; the strict parser and its rules stay.
Effect: at 1 GB of input CPU 737 -> 420 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 63 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3657 -> 1669 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 625 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -108,39 +109,34 @@ def unknown_experiment_keys(
 # executors, so it works where only the driver has the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_KEY_ENTRY = T.ArrayType(
-    T.StructType([T.StructField("json_key", T.StringType()), T.StructField("all_null", T.BooleanType())])
-)
-
 
 def _reject_constant(name: str) -> None:
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-class _Pairs(list):
-    """The members of a JSON object, told apart from a JSON array by type."""
-
-
-def _object_keys(text: str | None) -> list[dict] | None:
+def _object_keys(text: str | None, decode: Callable[[str], object]) -> dict[str, bool] | None:
     """Distinct top-level keys of a strict JSON object, each with whether all its values are null."""
     if text is None:
         return None
     try:
-        pairs = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_reject_constant)
+        pairs = decode(text)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(pairs, _Pairs):
+    if not isinstance(pairs, tuple):
         return None
     seen: dict[str, bool] = {}
     for key, value in pairs:
         seen[key] = seen.get(key, True) and value is None
-    return [{"json_key": k, "all_null": v} for k, v in seen.items()]
+    return seen
 
 
-@F.pandas_udf(_KEY_ENTRY)
+@F.pandas_udf(T.MapType(T.StringType(), T.BooleanType()))
 def strict_object_keys(payloads: pd.Series) -> pd.Series:
-    """Top-level keys of payloads that are strict JSON objects; NULL for anything else."""
-    return payloads.map(_object_keys)
+    """Top-level keys of payloads that are strict JSON objects, with whether they are always null; NULL for anything else."""
+    # One decoder serves a whole batch: making one costs more than reading a payload.
+    # Objects come as tuples of their members, which tells them apart from arrays.
+    decode = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=_reject_constant).decode
+    return payloads.map(lambda text: _object_keys(text, decode))
 
 
 def payload_key_inventory(events: DataFrame, json_col: str = "event_properties") -> DataFrame:
@@ -151,7 +147,7 @@ def payload_key_inventory(events: DataFrame, json_col: str = "event_properties")
     a strict parser runs on Arrow batches; each payload's keys are then
     counted by an ordinary Spark aggregation.
     """
-    entries = events.select("event_type", F.explode(strict_object_keys(F.col(json_col))).alias("e"))
-    return entries.groupBy("event_type", F.col("e.json_key").alias("json_key")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("e.all_null")).alias("null_values")
+    entries = events.select("event_type", F.explode(strict_object_keys(F.col(json_col))).alias("json_key", "all_null"))
+    return entries.groupBy("event_type", "json_key").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("all_null").alias("null_values")
     )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from exposurekit.operators import approx
-from exposurekit.operators.payloads import payload_key_inventory
+from exposurekit.operators.payloads import payload_key_inventory, strict_object_keys
 from exposurekit.operators.exposure_metrics import has_session, sample_ratio_check
 from exposurekit.operators.exposures import ExposureParams, experiment_exposures
 from exposurekit.operators.stats import _chi_square_sf
@@ -100,3 +102,19 @@ def test_payload_keys_skip_arrays_and_count_repeated_keys_once(spark):
     events = spark.createDataFrame([("x", t) for t in texts], "event_type string, event_properties string")
     got = {(r.json_key, r.events, r.null_values) for r in payload_key_inventory(events).collect()}
     assert got == {("a", 2, 1), ("b", 1, 0)}
+
+
+def test_payload_keys_of_odd_texts(spark):
+    # Made-up payloads, some deliberately malformed.
+    deep = 100_000
+    broken = ["", "null", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": 1}}', '{"a": 1} x', '{"a": ' * deep + "1" + "}" * deep, '\ufeff{"a": 1}']
+    texts = ["{}", ' {"\\u0061": {"b": null}}\n', '{"a": [{}], "": null}', *broken, None]
+    events = spark.createDataFrame([(None, t) for t in texts], "event_type string, event_properties string")
+    assert sorted(tuple(r)[1:] for r in payload_key_inventory(events.union(events)).collect()) == [("", 2, 2), ("a", 4, 0)]
+
+
+def test_one_decoder_reads_a_batch_of_payloads(monkeypatch):
+    made, decoder = [], json.JSONDecoder
+    monkeypatch.setattr(json, "JSONDecoder", lambda **options: made.append(options) or decoder(**options))
+    keys = strict_object_keys.func(pd.Series(['{"a": 1}', None, "[]"] * 100))
+    assert len(keys) == 300 and keys.notna().sum() == 100 and len(made) == 1
