Nearest neighbours: measure a centroid's distance once while searching the centroid graph

Symptom: with more than about 256,000 vectors, nearest_neighbours hardly got past dealing them to lists.
Evidence: each step along the graph's links measured up to 864 centroids a vector again, most of them known from the step before; 307,692 vectors took 1290 s of task time (4.2 ms each), and the run was ended unfinished after 7 minutes.
Fix: remember the distances measured so far and measure only centroids that a link reaches for the first time; the search finds the same centroids.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 361 -> 192 s, shuffle 0.39 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 12629 -> 5226 s, shuffle 33.85 -> 30.13 GB, spill 1.55 -> 0.07 GB, read 3.22 -> 1.72 GB, longest task 203 -> 52 s, peak JVM execution memory of a task 1019 -> 960 MB; with hot keys, at 0.6 GB of input CPU 168 -> 218 s, shuffle 0.24 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -63,7 +63,9 @@ class CentroidGraph:
         square = (centroids**2).sum(axis=1)
         near = square[:, None] + square - 2 * centroids @ centroids.T
         self.links = np.argsort(near, axis=1, kind="stable")[:, : DEGREE + 1]
-        self.entries = np.unique(np.linspace(0, len(centroids) - 1, WIDTH).astype(int))
+        entries = np.unique(np.linspace(0, len(centroids) - 1, WIDTH).astype(int))
+        #: Where every search begins: some centroids all over the graph and those linked to them.
+        self.start = np.union1d(entries, self.links[entries])
 
     def distances(self, x: np.ndarray) -> np.ndarray:
         """From every row to every centroid."""
@@ -71,22 +73,26 @@ class CentroidGraph:
         return np.sqrt(np.maximum(square, 0))
 
     def _nearest(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids that following links finds, and their distances; infinite ones are padding."""
-        if len(self.centroids) <= width * (DEGREE + 1):
-            # One step along the links would compare as many.
+        """The ``width`` nearest centroids that following links finds, and their distances."""
+        if len(self.centroids) <= width * (DEGREE + 1) or len(self.start) < width:
+            # One step along the links would compare as many, or it reaches too few because many centroids are equal.
             far = self.distances(x)
             order = np.argsort(far, axis=1, kind="stable")[:, :width]
             return order, np.take_along_axis(far, order, 1)
-        found, last = np.tile(self.entries, (len(x), 1)), None
+        # A centroid's distance is worked out once, when a link first leads there.
+        far = np.full((len(x), len(self.centroids)), np.inf)
+        far[:, self.start] = np.sqrt(((self.centroids[self.start] - x[:, None]) ** 2).sum(axis=2))
         while True:
-            ids = np.sort(np.concatenate([found, self.links[found].reshape(len(x), -1)], axis=1), axis=1)
-            far = ((self.centroids[ids] - x[:, None]) ** 2).sum(axis=2)
-            far[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-            order = np.argsort(far, axis=1, kind="stable")[:, :width]
-            found, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
-            if last is not None and np.array_equal(far, last):
-                return found, np.sqrt(far)
-            last = far
+            found = _best(-far, width)[1].reshape(len(x), width)
+            linked = np.zeros(far.shape, dtype=bool)
+            np.put_along_axis(linked, self.links[found].reshape(len(x), -1), True, axis=1)
+            row, new = np.nonzero(linked & np.isinf(far))
+            if not len(row):
+                break
+            far[row, new] = np.sqrt(((self.centroids[new] - x[row]) ** 2).sum(axis=1))
+        far = np.take_along_axis(far, found, 1)
+        order = np.argsort(far, axis=1, kind="stable")
+        return np.take_along_axis(found, order, 1), np.take_along_axis(far, order, 1)
 
     def search(self, x: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Row and list for the lists within ``ratio`` of each row's nearest centroid.

@@ -105,3 +105,21 @@ def test_every_vector_is_kept_once_with_its_lists(spark, monkeypatch):
     assert [r.vec_id for r in once] == [v for q in range(0, 600, 50) for v in full_search(range(600), x, q, 5)]
     twice = nearest_neighbours(vectors.union(vectors), F.col("vec_id") % 50 == 0, 5).orderBy("query_id", "rank").collect()
     assert [r[:3] for r in twice] == [r[:3] for r in once]
+
+
+def test_graph_search_measures_a_centroid_once(monkeypatch):
+    x = np.random.default_rng(9).normal(size=(4000, 6))
+    x[:900] = x[0]
+    graph = neighbours.CentroidGraph(neighbours.balanced_centroids(x, 1024))
+    asked, measured, root = x[850:950], [], np.sqrt
+    monkeypatch.setattr(np, "sqrt", lambda v: measured.append(np.size(v)) or root(v))
+    found, far = graph._nearest(asked, neighbours.WIDTH)
+    assert sum(measured) <= len(asked) * len(graph.centroids)
+    exact = root(((graph.centroids - asked[:, None]) ** 2).sum(axis=2))
+    for row, ids in zip(exact, found):
+        near, last = graph.start[np.argsort(row[graph.start], kind="stable")][: neighbours.WIDTH], None
+        while last is None or set(near) != set(last):
+            last, near = near, np.union1d(near, graph.links[near])
+            near = near[np.argsort(row[near], kind="stable")][: neighbours.WIDTH]
+        assert list(ids) == list(near)
+    assert np.array_equal(far, np.take_along_axis(exact, found, 1))
